@@ -12,17 +12,23 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "freightlens") -> SparkSession:
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "freightlens",
+                  extra: dict = None) -> SparkSession:
     """A local session with the settings the library expects (UTC, AQE, no UI)."""
+    builder = SparkSession.builder
+    for key, value in (extra or {}).items():
+        builder = builder.config(key, value)
     spark = (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.locality.wait", "0")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )

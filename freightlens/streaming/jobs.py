@@ -148,7 +148,8 @@ def load_monitor_stream(lines: DataFrame) -> DataFrame:
     """Lines, billable lines, unreadable amounts and money per load hour."""
     c = F.col
     billable = is_billable()
-    return lines.groupBy(F.date_trunc("hour", c("loaded_at")).alias("window_start")).agg(
+    hour = F.window(c("loaded_at"), "1 hour")
+    return lines.groupBy(hour.start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(billable).alias("billable_lines"),
         F.count_if(billable & parse_amount(c("net_amount"), None).isNull()).alias("bad_amount_lines"),

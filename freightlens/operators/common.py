@@ -1,16 +1,18 @@
 """Small DataFrame helpers shared by the report operators."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def grand_total(df: DataFrame, measure: str) -> Column:
-    """Scalar subquery: the sum of ``measure`` over all rows of ``df``.
+def grand_total(measure: str) -> Column:
+    """The sum of ``measure`` over all rows of an aggregated report.
 
-    Spark evaluates it once as a distributed aggregate and broadcasts the
-    single value, so no rows are gathered into one task.
+    Use only on report rows that are already grouped (one row per zone, fee
+    type or region): the window has no partition key, so those few rows meet
+    in one task, while the grouping below it stays fully distributed and the
+    grouped input is not computed a second time.
     """
-    return df.agg(F.sum(measure)).scalar()
+    return F.sum(measure).over(Window.partitionBy())
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:

@@ -56,7 +56,7 @@ def zone_summary(ships: DataFrame) -> DataFrame:
         mean_round(c("has_accessorial"), 2).alias("pct_with_acc"),
     )
     return (per_zone
-            .withColumn("pct_of_volume", pct_round(c("packages"), grand_total(per_zone, "packages"), 1))
+            .withColumn("pct_of_volume", pct_round(c("packages"), grand_total("packages"), 1))
             .orderBy("zone"))
 
 

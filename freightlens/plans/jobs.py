@@ -85,13 +85,17 @@ def validated_reports_job(spark: SparkSession, lines_path: str, output_root: str
 AS_BILLED_VIEWS = ("v_billable", "v_shipment_flat", "v_shipment_enriched")
 
 
-def register_as_billed_views(raw: DataFrame) -> None:
-    """Publish the billable, flat and enriched as-billed relations as temp views."""
+def register_as_billed_views(raw: DataFrame, enriched: DataFrame = None) -> None:
+    """Publish the billable, flat and enriched as-billed relations as temp views.
+
+    ``enriched`` may be a materialized copy of the enriched relation, so the
+    several reports over the view read it instead of recomputing it.
+    """
     billable = as_billed_lines(raw)
     flat = as_billed_packages(billable)
     billable.createOrReplaceTempView("v_billable")
     flat.createOrReplaceTempView("v_shipment_flat")
-    enrich_as_billed(flat).createOrReplaceTempView("v_shipment_enriched")
+    (enrich_as_billed(flat) if enriched is None else enriched).createOrReplaceTempView("v_shipment_enriched")
 
 
 def as_billed_reports_job(spark: SparkSession, lines_path: str, scenario_path: str,
@@ -99,10 +103,12 @@ def as_billed_reports_job(spark: SparkSession, lines_path: str, scenario_path: s
     """Publish the as-billed views, query them by name and write the six result
     sets.  Returns the KPI row."""
     raw = read_checked_lines(spark, lines_path)
-    register_as_billed_views(raw)
+    store = OutputStore(spark, output_root)
+    # The relation feeds six reports: compute it once and publish the written copy.
+    store.write(enrich_as_billed(as_billed_packages(as_billed_lines(raw))), "as_billed_shipments", run_id)
+    register_as_billed_views(raw, store.read("as_billed_shipments"))
     enriched = spark.table("v_shipment_enriched")
     scenario = read_table(spark, scenario_path, "origin_scenario")
-    store = OutputStore(spark, output_root)
     outputs = {
         "zone_distribution": billed.zone_distribution(enriched),
         "accessorial_drivers": fees.accessorial_drivers(raw),

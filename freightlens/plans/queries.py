@@ -17,7 +17,7 @@ from freightlens.operators import lines as ln
 from freightlens.operators import packages as pk
 from freightlens.operators import shipments as sh
 from freightlens.plans import incremental, jobs
-from freightlens.session import work_location
+from freightlens.session import checkpoint_root, work_location
 from freightlens.sources import csv as csv_io
 from freightlens.sources.tables import load_tables, read_table, table_path
 from freightlens.streaming import jobs as streams
@@ -262,7 +262,10 @@ def region_performance(spark: SparkSession, d: str) -> DataFrame:
 
 
 def high_cost_outliers(spark: SparkSession, d: str) -> DataFrame:
-    return billed_reports.high_cost_outliers(_billed(spark, d))
+    """The threshold needs a pass over all packages before the ranking pass, so
+    the as-billed relation is checkpointed once (under spark.checkpoint.dir)."""
+    checkpoint_root(spark)
+    return billed_reports.high_cost_outliers(_billed(spark, d).checkpoint())
 
 
 def profile_comparison(spark: SparkSession, d: str) -> DataFrame:

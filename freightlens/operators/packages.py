@@ -25,16 +25,28 @@ _CLASS_COLUMNS = (
 )
 
 
-def _first_line():
-    return F.min_by(F.struct(*PACKAGE_ATTRIBUTES), F.col("line_seq"))
+def _first_line_columns():
+    """One ``min_by`` per attribute, all ordered by ``line_seq``.
+
+    Lines of a package never share a ``line_seq`` (copies are equal in every
+    column), so each attribute comes from the same first line, nulls
+    included.  Separate aggregates let Catalyst drop the attributes a query
+    does not use; a reading only numbers then runs as a hash aggregate.
+    """
+    return [F.min_by(F.col(a), F.col("line_seq")).alias(a) for a in PACKAGE_ATTRIBUTES]
+
+
+def _fee_order():
+    """Ordering of ACC lines: largest amount (null as 0) first, then earliest line."""
+    amount = F.coalesce(F.col("net_amount"), F.lit(0).cast("decimal(18,2)"))
+    return F.when(F.col("charge_class") == rules.ACCESSORIAL,
+                  F.struct(amount.alias("a"), (-F.col("line_seq")).alias("s")))
 
 
 def _costliest_fee():
-    """Struct of the ACC line with the largest amount (null as 0), earliest line on ties."""
-    cls = F.col("charge_class")
+    """Struct (desc, amount) of the costliest ACC line; null when there is none."""
     amount = F.coalesce(F.col("net_amount"), F.lit(0).cast("decimal(18,2)"))
-    order = F.when(cls == rules.ACCESSORIAL, F.struct(amount.alias("a"), (-F.col("line_seq")).alias("s")))
-    return F.max_by(F.struct(F.col("charge_desc").alias("desc"), amount.alias("amount")), order)
+    return F.max_by(F.struct(F.col("charge_desc").alias("desc"), amount.alias("amount")), _fee_order())
 
 
 def _class_sum(code: str):
@@ -51,7 +63,7 @@ def package_charges(valid_lines: DataFrame, extras: dict = None) -> DataFrame:
     """
     extras = extras or {}
     agg = valid_lines.groupBy("tracking_id").agg(
-        _first_line().alias("first"),
+        *_first_line_columns(),
         *[_class_sum(code).alias(name) for code, name in _CLASS_COLUMNS],
         _costliest_fee().alias("fee"),
         *[col.alias(name) for name, col in extras.items()],
@@ -60,7 +72,7 @@ def package_charges(valid_lines: DataFrame, extras: dict = None) -> DataFrame:
     freight, fuel, acc = [money(F.coalesce(F.col(n), zero)) for _, n in _CLASS_COLUMNS]
     return agg.select(
         "tracking_id",
-        *[F.col(f"first.{a}").alias(a) for a in PACKAGE_ATTRIBUTES],
+        *PACKAGE_ATTRIBUTES,
         freight.alias("freight_charge"),
         fuel.alias("fuel_surcharge"),
         acc.alias("accessorial_total"),
@@ -83,8 +95,7 @@ def first_of_class(column: str, code: str):
 
 def first_line_attributes(valid_lines: DataFrame) -> DataFrame:
     """The nine package attributes taken together from the earliest surviving line."""
-    agg = valid_lines.groupBy("tracking_id").agg(_first_line().alias("first"))
-    return agg.select("tracking_id", *[F.col(f"first.{a}").alias(a) for a in PACKAGE_ATTRIBUTES])
+    return valid_lines.groupBy("tracking_id").agg(*_first_line_columns())
 
 
 def min_attributes(billable: DataFrame) -> DataFrame:

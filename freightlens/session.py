@@ -12,10 +12,19 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+# The line-cleaning projection types fifteen text fields in one generated
+# method, larger than the JVM's default limit for just-in-time compilation
+# (8000 bytes of bytecode); without this option it runs interpreted and
+# several times slower.  Clusters should pass the same option to executors.
+JIT_OPTIONS = "-XX:-DontCompileHugeMethods"
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "freightlens",
                   extra: dict = None) -> SparkSession:
     """A local session with the settings the library expects (UTC, AQE, no UI)."""
-    builder = SparkSession.builder
+    builder = (SparkSession.builder
+               .config("spark.driver.extraJavaOptions", JIT_OPTIONS)
+               .config("spark.executor.extraJavaOptions", JIT_OPTIONS))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = (

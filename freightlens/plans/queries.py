@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.operators import accounts as acct
-from freightlens.operators import audits, billed_reports, fees, reports, scenario
+from freightlens.operators import audits, billed_reports, fees, reports, scenario, zones
 from freightlens.operators import lines as ln
 from freightlens.operators import packages as pk
 from freightlens.operators import shipments as sh
@@ -214,6 +214,15 @@ def transit_by_zone_group(spark: SparkSession, d: str) -> DataFrame:
     return reports.transit_by_zone_group(_ships(spark, d))
 
 
+def fee_incidence_by_zone_group(spark: SparkSession, d: str) -> DataFrame:
+    valid = _valid(spark, d)
+    return zones.fee_incidence_by_zone_group(valid, sh.shipments_from_valid_lines(valid))
+
+
+def transit_outliers_by_zone(spark: SparkSession, d: str) -> DataFrame:
+    return zones.transit_outliers_by_zone(_ships(spark, d))
+
+
 def postal_prefix_spend(spark: SparkSession, d: str) -> DataFrame:
     return reports.postal_prefix_spend(_ships(spark, d))
 

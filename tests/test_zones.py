@@ -1,13 +1,14 @@
 """Fee incidence per zone group and transit outliers per zone.
 
 Checked on hand-worked rows and against a brute-force pandas version over
-the shipment table of the sf0.01 tables.
+the shipment tables of the sf0.01 tables and of the copy with odd rows.
 """
 
 import datetime
 import math
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import types as T
 
 from freightlens.operators import lines as ln
@@ -72,7 +73,9 @@ def _nearest_rank(values, fraction=0.95):
     return values[math.ceil(round(fraction * len(values), 9)) - 1]
 
 
-def test_transit_outliers_match_brute_force(spark, small):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_transit_outliers_match_brute_force(spark, data_root, folder):
+    small = f"{data_root}/{folder}"
     ships = queries._ships(spark, small).select("tracking_id", "zone", "transit_days").toPandas()
     timed = ships.dropna(subset=["zone", "transit_days"])
     expected = set()
@@ -86,7 +89,9 @@ def test_transit_outliers_match_brute_force(spark, small):
     assert len(got) == len(expected) and expected
 
 
-def test_fee_incidence_matches_brute_force(spark, small):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fee_incidence_matches_brute_force(spark, data_root, folder):
+    small = f"{data_root}/{folder}"
     valid, ships = _valid_and_ships(queries._raw(spark, small))
     lines = valid.select("tracking_id", "charge_class", "charge_desc").toPandas()
     groups = ships.select("tracking_id", "zone_group").toPandas().dropna(subset=["zone_group"])

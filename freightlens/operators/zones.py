@@ -34,8 +34,9 @@ def fee_incidence_by_zone_group(valid: DataFrame, ships: DataFrame) -> DataFrame
     carrying = (pairs.join(groups, pairs["tracking_id"].eqNullSafe(groups["_tid"]))
                 .groupBy("zone_group", "charge_desc")
                 .agg(F.count(F.lit(1)).alias("packages_with_fee")))
-    # One row per zone group label, so at most three rows are broadcast.
-    totals = broadcast_if_small(groups.groupBy("zone_group").agg(F.count(F.lit(1)).alias("packages")))
+    # Zone groups come from a fixed list of three labels, so at most three
+    # rows are broadcast; no size check is needed.
+    totals = F.broadcast(groups.groupBy("zone_group").agg(F.count(F.lit(1)).alias("packages")))
     return (carrying.join(totals, "zone_group")
             .select("zone_group", "charge_desc", "packages_with_fee", "packages",
                     pct_round(c("packages_with_fee"), c("packages"), 1).alias("pct_of_packages"))
@@ -44,7 +45,7 @@ def fee_incidence_by_zone_group(valid: DataFrame, ships: DataFrame) -> DataFrame
 
 
 def zone_transit_percentile(ships: DataFrame, fraction: str = "0.95") -> DataFrame:
-    """Exact nearest-rank transit percentile per zone: (zone, packages, threshold).
+    """Exact nearest-rank transit percentile per zone: (zone, delivered, transit_threshold).
 
     The threshold is the smallest transit day count that at least
     ``ceil(fraction * n)`` of the zone's ``n`` delivered packages do not
@@ -73,7 +74,8 @@ def transit_outliers_by_zone(ships: DataFrame, fraction: str = "0.95") -> DataFr
     same zone (see ``zone_transit_percentile``), slowest first within a zone.
     """
     c = F.col
-    # One row per zone present; the validated profile keeps zones 1 to 8 only.
+    # One row per zone present (zones 1 to 8 on the validated profile); the
+    # size is still checked because any shipment table may be passed.
     thresholds = broadcast_if_small(zone_transit_percentile(ships, fraction))
     timed = ships.where(c("zone").isNotNull() & c("transit_days").isNotNull())
     return (timed.join(thresholds, "zone")

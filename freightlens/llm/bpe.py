@@ -9,7 +9,10 @@ UTF-8 state machine.
 
 import codecs
 import json
+import re
+from itertools import chain
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
@@ -22,9 +25,11 @@ PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPA
                       rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: A space before a visible character always starts a piece.
 UNIT = regex.compile(rf" (?=[^{_SPACE}])")
+#: A space that more white space or the end of the text follows; texts without it split at every space.
+WIDE_SPACE = re.compile(rf" (?:[{_SPACE}]|\Z)")
 
 #: Units remembered per Python worker; the memory starts afresh when it is full.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
 def byte_of_character():
@@ -42,10 +47,11 @@ class BytePairCodec:
         ``special``: text -> id of tokens recognised as such inside texts."""
         self.token_bytes = token_bytes
         self.id_of_byte = {b[0]: i for i, b in token_bytes.items() if len(b) == 1}
-        self.rank = {(a, b): (r, merged) for r, (a, b, merged) in enumerate(merges)}
+        self.rank = {(a, b): r for r, (a, b, _) in enumerate(merges)}
+        self.merged = [merged for _, _, merged in merges]
         self.special = special
-        self.special_pattern = regex.compile(
-            "(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
+        self.special_pattern = re.compile(
+            "(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         self.lookahead = sufficient_lookahead(merges, token_bytes)
         self.known = {}
 
@@ -67,14 +73,14 @@ class BytePairCodec:
     def _merged(self, data):
         """Tokens of a short run of bytes: the first of the lowest-ranked pairs merges, again and again."""
         tokens = [self.id_of_byte[b] for b in data]
-        rank_of, never = self.rank.get, (1 << 60, None)
+        rank_of, never = self.rank.get, len(self.merged)
         ranks = [rank_of(pair, never) for pair in zip(tokens, tokens[1:])]
         while ranks:
             best = min(ranks)
-            if best is never:
+            if best == never:
                 break
             i = ranks.index(best)
-            tokens[i:i + 2] = [best[1]]
+            tokens[i:i + 2] = [self.merged[best]]
             del ranks[i]
             if i:
                 ranks[i - 1] = rank_of((tokens[i - 1], tokens[i]), never)
@@ -98,37 +104,36 @@ class BytePairCodec:
         return out + self._merged(data[start:])
 
     def _encode_unit(self, unit):
+        """Tokens of a space and what follows it; words are remembered without the signs after them."""
+        if unit[1:].isalpha():
+            return tuple(self._encode_piece(unit.encode("utf-8")))
         out = []
         for piece in PIECE.findall(unit):
-            out += self._encode_piece(piece.encode("utf-8"))
+            out += self.known.get(piece[1:]) if piece[0] == " " and piece[1:] in self.known \
+                else self._encode_piece(piece.encode("utf-8"))
         return tuple(out)
 
     def encode(self, text):
-        """The ids of a text."""
+        """The ids of a text as an array."""
         if self.special_pattern is None:
             return self._encode_plain(text)
-        out = []
+        parts = []
         for part in self.special_pattern.split(text):
             if part in self.special:
-                out.append(self.special[part])
+                parts.append(np.array([self.special[part]], dtype=np.int32))
             elif part:
-                out += self._encode_plain(part)
-        return out
+                parts.append(self._encode_plain(part))
+        return parts[0] if len(parts) == 1 else np.concatenate([np.empty(0, np.int32), *parts])
 
     def _encode_plain(self, text):
-        first, *units = UNIT.split(text)
-        out = list(self._encode_unit(first))
-        known = self.known
-        for unit in units:
-            ids = known.get(unit)
-            if ids is None:
-                ids = self._encode_unit(" " + unit)
-                if len(unit) <= 64:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[unit] = ids
-            out += ids
-        return out
+        first, *units = text.split(" ") if WIDE_SPACE.search(text) is None else UNIT.split(text)
+        if len(self.known) >= REMEMBERED:
+            self.known.clear()
+        known, long = self.known, {}
+        for unit in set(units).difference(known):
+            (known if len(unit) <= 64 else long)[unit] = self._encode_unit(" " + unit)
+        of_unit = (lambda unit: long.get(unit) or known[unit]) if long else known.__getitem__
+        return np.fromiter(chain(self._encode_unit(first), chain.from_iterable(map(of_unit, units))), np.int32)
 
     def decode(self, ids, step=1 << 16):
         """The text of ids; a state machine joins characters whose bytes lie in several tokens."""

@@ -100,6 +100,17 @@ def _blocks(benchmark, item_id, text, block_bytes):
         yield block
 
 
+def _search_for(spark, patterns):
+    """A column function that searches texts for broadcast patterns."""
+    shared = spark.sparkContext.broadcast(patterns)
+
+    @F.pandas_udf(HITS)
+    def search(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([shared.value.search(t) for t in texts], columns=["n_words", "spans", "items"])
+
+    return search
+
+
 def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", into: str = "hits",
                         item_id: str = "item_id", item_text: str = "text", window: int = WINDOW,
                         block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -115,21 +126,9 @@ def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text
     spark = docs.sparkSession
     found = []
     for block in _blocks(benchmark, item_id, item_text, block_bytes):
-        shared = spark.sparkContext.broadcast(PatternSearch(block, window))
-
-        @F.pandas_udf(HITS)
-        def search(texts: pd.Series, shared=shared) -> pd.DataFrame:
-            tables = shared.value
-            return pd.DataFrame([tables.search(t) for t in texts], columns=["n_words", "spans", "items"])
-
-        found.append(search(docs[text]))
+        found.append(_search_for(spark, PatternSearch(block, window))(docs[text]))
     if not found:
-        @F.pandas_udf(HITS)
-        def count(texts: pd.Series) -> pd.DataFrame:
-            return pd.DataFrame([(len(folded_words(t)), [], []) for t in texts],
-                                columns=["n_words", "spans", "items"])
-
-        found.append(count(docs[text]))
+        found.append(_search_for(spark, PatternSearch([], window))(docs[text]))
     if len(found) == 1:
         return docs.withColumn(into, found[0])
     parts = [f"{into}_{i}" for i in range(len(found))]

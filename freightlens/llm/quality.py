@@ -8,6 +8,8 @@ without user functions and without a shuffle.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freightlens.llm.columns import let
+
 WHITE = "[\\x20\\x09-\\x0D]"
 WHITE_CHARACTERS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -32,11 +34,6 @@ RULES = (
 )
 
 
-def _let(value: Column, body) -> Column:
-    """``body(value)`` with the value computed once per row, also inside lambdas."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _repeated_words(words: Column) -> Column:
     """Words inside three-word windows that occur twice or more in the text.
 
@@ -57,7 +54,7 @@ def _repeated_words(words: Column) -> Column:
         steps = F.transform(at, lambda p, j: F.least(F.lit(3), F.coalesce(p - F.get(at, j - 1), F.lit(3))))
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
-    counted = _let(F.sort_array(windows), lambda ordered: _let(marked(ordered), covered))
+    counted = let(F.sort_array(windows), lambda ordered: let(marked(ordered), covered))
     return F.when(F.size(words) < 3, F.lit(0)).otherwise(counted)
 
 
@@ -72,14 +69,14 @@ def _text_measures(text: Column) -> Column:
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, f"{WHITE}+"))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE[1:]}"))
     return F.struct(
-        _let(words, lambda w: F.struct(
+        let(words, lambda w: F.struct(
             F.size(w).cast("long").alias("n_words"),
             _repeated_words(w).cast("long").alias("n_repeat_words"),
             F.size(F.filter(w, lambda x: x.isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
         )).alias("words"),
         _count_of(text, f"{WHITE}+").alias("word_chars"),
         _count_of(text, f"[^{SYMBOLS}]+").alias("n_symbols"),
-        _let(lines, lambda x: F.struct(
+        let(lines, lambda x: F.struct(
             F.size(x).cast("long").alias("n_lines"),
             (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         )).alias("lines"),
@@ -122,7 +119,7 @@ def quality_verdict(text: Column, base_rules=BASE_RULES, rules=RULES) -> Column:
             m.words.n_stop_words.alias("n_stop_words"), m.lines.n_lines.alias("n_lines"),
             (~base).alias("base_failed"), (base & _passes(measures, rules)).alias("kept"))
 
-    return _let(_text_measures(F.coalesce(text, F.lit(""))), judged)
+    return let(_text_measures(F.coalesce(text, F.lit(""))), judged)
 
 
 def with_quality(docs: DataFrame, text: str = "text", into: str = "quality") -> DataFrame:

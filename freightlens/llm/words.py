@@ -16,8 +16,9 @@ _powers = {}
 
 
 def fold(text):
-    """The text's UTF-8 bytes in lower case, separators as spaces; null has none."""
-    return (text or "").encode("utf-8", "surrogatepass").translate(FOLD)
+    """The UTF-8 bytes of a text or of its bytes in lower case, separators as spaces; null has none."""
+    data = text if isinstance(text, bytes) else (text or "").encode("utf-8", "surrogatepass")
+    return data.translate(FOLD)
 
 
 def folded_words(text):
@@ -45,30 +46,36 @@ def _power_tables(length):
 
 
 def _slice_hashes(folded):
+    """Byte positions at which words start, and the words' hashes."""
     data = np.frombuffer(folded, dtype=np.uint8)
     inside = data != 32
     starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
     if len(data) and inside[0]:
         starts = np.concatenate(([0], starts))
     if not len(starts):
-        return np.empty(0, dtype=np.uint64)
+        return starts, np.empty(0, dtype=np.uint64)
     up, down = _power_tables(len(data))
     weighted = np.where(inside, data, 0).astype(np.uint64) * up[:len(data)]
-    return mix(np.add.reduceat(weighted, starts) * down[starts])
+    return starts, mix(np.add.reduceat(weighted, starts) * down[starts])
 
 
-def word_hashes(text):
-    """A 64-bit hash of every word, in order; long texts are hashed slice by slice."""
-    folded = fold(text)
+def located_hashes(folded):
+    """Start bytes and 64-bit hashes of all words, in order; long texts are hashed slice by slice."""
     if len(folded) <= _SLICE:
         return _slice_hashes(folded)
     parts, at = [], 0
     while at < len(folded):
         end = folded.find(b" ", at + _SLICE)
         end = len(folded) if end < 0 else end
-        parts.append(_slice_hashes(folded[at:end]))
+        starts, hashes = _slice_hashes(folded[at:end])
+        parts.append((starts + at, hashes))
         at = end
-    return np.concatenate(parts)
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
+def word_hashes(text):
+    """A 64-bit hash of every word of a text, in order."""
+    return located_hashes(fold(text))[1]
 
 
 def shingle_hashes(hashes, size=5):

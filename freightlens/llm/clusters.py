@@ -1,10 +1,13 @@
 """Classes of linked items, found without comparing all pairs of a group.
 
 Candidate pairs come as buckets of items that may be alike.  First every item is
-compared with the first item of each of its buckets, which joins most of a
-large group with as many comparisons as it has members.  What then still lies
-in one bucket but in different classes is compared pair by pair, so each pair
-that shares a bucket is either compared or already in one class.
+compared with the hub of each of its buckets, the item that shares most with
+the others, as an original does among its copies.  That joins a large group with
+as many comparisons as it has members.  Then each bucket is dealt into blocks,
+and items of a block that are still in different classes are compared pair by
+pair.  A bucket of up to ``BLOCK`` items is one block, so there every pair is
+compared or already in one class; in larger ones, which are dealt differently
+each, the work stays in proportion to the items.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +15,8 @@ from pyspark.sql import functions as F
 
 from freightlens.session import checkpoint_root
 
+BLOCK = 32
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, class_id) for every id in ``links(a, b)``; class_id is the smallest id reachable.
@@ -43,7 +48,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .select("e.*").where("id != low").distinct().checkpoint()
 
 
-def linked_items(members: DataFrame, verify) -> tuple[DataFrame, DataFrame]:
+def linked_items(members: DataFrame, verify, block: int = BLOCK) -> tuple[DataFrame, DataFrame]:
     """Links between items of the same bucket, and the classes they form.
 
     ``members`` has (bucket, id); ``verify`` takes candidate pairs (a, b) with
@@ -52,23 +57,25 @@ def linked_items(members: DataFrame, verify) -> tuple[DataFrame, DataFrame]:
     already join it.
     """
     checkpoint_root(members.sparkSession)
-    shared = members.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("last")) \
-        .where("a < last").select("bucket", "a").checkpoint()
-    members = members.join(shared, "bucket").select("bucket", "a", "id").checkpoint()
-    compared = members.where("a < id").select("a", F.col("id").alias("b")).distinct().checkpoint()
+    shared = members.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last"),
+                                           F.count("*").alias("n")).where("first < last").select("bucket", "n").checkpoint()
+    members = members.join(shared, "bucket").checkpoint()
+    weights = members.groupBy("id").agg(F.sum("n").alias("weight")).checkpoint()
+    members = members.join(weights, "id").checkpoint()
+    hubs = members.groupBy("bucket").agg(F.min(F.struct(-F.col("weight"), "id"))["id"].alias("hub")).checkpoint()
+    compared = members.join(hubs, "bucket").where("id != hub").select(
+        F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct().checkpoint()
     links = verify(compared).checkpoint()
     classes = connected_components(links)
 
-    labelled = members.select("bucket", "id").join(classes, "id", "left").select(
-        "bucket", "id", F.coalesce("class_id", "id").alias("class_id")).checkpoint()
-    mixed = labelled.groupBy("bucket").agg(F.min("class_id").alias("x"), F.max("class_id").alias("y")) \
-        .where("x < y").select("bucket").checkpoint()
-    left = labelled.join(mixed, "bucket").checkpoint()
-    right = left.select("bucket", F.col("id").alias("b"), F.col("class_id").alias("class_b"))
-    open_pairs = left.withColumnRenamed("id", "a").join(right, "bucket") \
+    parts = F.pmod(F.xxhash64("bucket", "id"), F.ceil(F.col("n") / block))
+    labelled = members.select("bucket", parts.alias("part"), "id").join(classes, "id", "left").select(
+        "bucket", "part", "id", F.coalesce("class_id", "id").alias("class_id")).checkpoint()
+    right = labelled.select("bucket", "part", F.col("id").alias("b"), F.col("class_id").alias("class_b"))
+    apart = labelled.withColumnRenamed("id", "a").join(right, ["bucket", "part"]) \
         .where("a < b and class_id != class_b").select("a", "b").distinct() \
         .join(compared, ["a", "b"], "left_anti").checkpoint()
-    more = verify(open_pairs).checkpoint()
+    more = verify(apart).checkpoint()
     if more.isEmpty():
         return links, classes
     links = links.union(more)

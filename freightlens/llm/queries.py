@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.llm import bpe, decontamination, lines, near_copies, pages, quality, token_counts
+from freightlens.llm import bpe, decontamination, lines, near_copies, pages, passages, quality, substrings, token_counts
 from freightlens.session import work_location
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -30,6 +30,11 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     return near_copies.near_copy_classes(_table(spark, tables, "documents"))
 
 
+def shared_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Passages of 50 words or more that documents have in common with an earlier one."""
+    return passages.repeated_passages(_table(spark, tables, "documents"))
+
+
 def token_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Documents and tokens per source, language and tokenizer after loading all documents as one batch."""
     counted = bpe.with_token_ids(_table(spark, tables, "documents"), tokenizer_path(), into="_ids").select(
@@ -59,6 +64,14 @@ def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def documents_without_repeated_strings(spark: SparkSession, tables: str) -> DataFrame:
+    """Size of each document, of what lies in repeated 400-byte strings, and the digest of the rest."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    rest = substrings.without_repeated_strings(docs).select("doc_id", "rest.*")
+    return rest.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's text without lines that occur earlier, and the number of lines taken out."""
     docs = _table(spark, tables, "documents").select("doc_id", "text")

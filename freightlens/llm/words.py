@@ -33,7 +33,7 @@ def mix(values):
     return values ^ (values >> np.uint64(33))
 
 
-def _power_tables(length):
+def power_tables(length):
     """Powers of the hash base and of its inverse modulo 2**64."""
     if _powers.get("length", 0) < length:
         length = max(length, _SLICE // 16)
@@ -54,7 +54,7 @@ def _slice_hashes(folded):
         starts = np.concatenate(([0], starts))
     if not len(starts):
         return starts, np.empty(0, dtype=np.uint64)
-    up, down = _power_tables(len(data))
+    up, down = power_tables(len(data))
     weighted = np.where(inside, data, 0).astype(np.uint64) * up[:len(data)]
     return starts, mix(np.add.reduceat(weighted, starts) * down[starts])
 

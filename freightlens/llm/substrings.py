@@ -102,10 +102,11 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     def cut(frames):
         for frame in frames:
-            for one, text in zip(frame["id"], frame["text"]):
-                columns = pieces(text.encode("utf-8"), length)
-                yield pd.DataFrame(dict(zip(("key", "print", "start", "count", "place"), columns))).assign(id=one)[
-                    ["id", "key", "print", "start", "count", "place"]]
+            found = [pieces(text.encode("utf-8"), length) for text in frame["text"]]
+            columns = map(np.concatenate, zip(*found))
+            rows = pd.DataFrame(dict(zip(("key", "print", "start", "count", "place"), columns)))
+            rows.insert(0, "id", frame["id"].repeat([len(f[0]) for f in found]).to_numpy())
+            yield rows
 
     cuts = docs.mapInPandas(cut, f"id {kind}, key long, print long, start long, count long, place long")
     kinds = cuts.groupBy("key", "print").agg(
@@ -121,9 +122,8 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                                                 .alias("wanted")), "id") \
         .select("id", F.encode("text", "UTF-8").alias("bytes"), "wanted") \
         .selectExpr("id", "inline(transform(wanted, w -> struct(w.key as key, w.n as n, w.start as start, "
-                    f"w.place as place, substring(bytes, int(w.start + 1), int(w.count + {length - 1})) as bytes)))") \
-        .checkpoint()
-    bundles = shards.count() // _TOGETHER + 1
+                    f"w.place as place, substring(bytes, int(w.start + 1), int(w.count + {length - 1})) as bytes)))")
+    bundles = wanted.count() // _TOGETHER + 1
 
     def interleave(frame: pd.DataFrame) -> pd.DataFrame:
         groups = np.unique(frame["key"].to_numpy(), return_inverse=True)[1]

@@ -48,11 +48,13 @@ def connected_components(links: DataFrame) -> DataFrame:
             .select("e.*").where("id != low").distinct().checkpoint()
 
 
-def linked_items(members: DataFrame, verify, block: int = BLOCK) -> tuple[DataFrame, DataFrame]:
+def linked_items(members: DataFrame, describe, verify, block: int = BLOCK) -> tuple[DataFrame, DataFrame]:
     """Links between items of the same bucket, and the classes they form.
 
-    ``members`` has (bucket, id); ``verify`` takes candidate pairs (a, b) with
-    a < b and returns those that are alike.  Returns (a, b) links and
+    ``members`` has (bucket, id).  ``describe`` takes the ids that share a bucket
+    with another and returns what is needed to compare them; ``verify`` takes
+    candidate pairs (a, b) with a < b and that description, and returns those
+    that are alike.  Returns (a, b) links and
     (id, class_id).  Links inside a class may be left out when other links
     already join it.
     """
@@ -65,7 +67,8 @@ def linked_items(members: DataFrame, verify, block: int = BLOCK) -> tuple[DataFr
     hubs = members.groupBy("bucket").agg(F.min(F.struct(-F.col("weight"), "id"))["id"].alias("hub")).checkpoint()
     compared = members.join(hubs, "bucket").where("id != hub").select(
         F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct().checkpoint()
-    links = verify(compared).checkpoint()
+    described = describe(weights.select("id"))
+    links = verify(compared, described).checkpoint()
     classes = connected_components(links)
 
     parts = F.pmod(F.xxhash64("bucket", "id"), F.ceil(F.col("n") / block))
@@ -75,7 +78,7 @@ def linked_items(members: DataFrame, verify, block: int = BLOCK) -> tuple[DataFr
     apart = labelled.withColumnRenamed("id", "a").join(right, ["bucket", "part"]) \
         .where("a < b and class_id != class_b").select("a", "b").distinct() \
         .join(compared, ["a", "b"], "left_anti").checkpoint()
-    more = verify(apart).checkpoint()
+    more = verify(apart, described).checkpoint()
     if more.isEmpty():
         return links, classes
     links = links.union(more)

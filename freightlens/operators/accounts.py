@@ -2,7 +2,7 @@
 
 Lines are aggregated to the account or invoice grain before they meet a
 dimension table, so joins see one row per key.  Dimension tables are
-broadcast only after a size check (``broadcast_if_small``).
+broadcast only where Spark's own size estimate allows it.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from freightlens import rules
 from freightlens.functions.measures import money
 from freightlens.functions.parse import parse_amount, parse_timestamp
-from freightlens.operators.common import broadcast_if_small
 from freightlens.operators.lines import is_billable
 
 
@@ -30,7 +29,7 @@ def account_spend(valid: DataFrame, accounts: DataFrame) -> DataFrame:
         _class_total(rules.FUEL).alias("fuel"),
         _class_total(rules.ACCESSORIAL).alias("accessorial"),
     )
-    names = broadcast_if_small(accounts.select("account_number", "account_name"))
+    names = accounts.select("account_number", "account_name")
     return (per_account.join(names, "account_number", "left")
             .select("account_number", "account_name", "lines", "packages", "freight", "fuel",
                     "accessorial", money(c("freight") + c("fuel") + c("accessorial")).alias("total"))
@@ -46,7 +45,7 @@ def origin_warehouse_spend(valid: DataFrame, accounts: DataFrame) -> DataFrame:
     c = F.col
     per_pkg = valid.groupBy("account_number", "tracking_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("net_amount").alias("amount"))
-    origins = broadcast_if_small(accounts.select("account_number", "origin_state"))
+    origins = accounts.select("account_number", "origin_state")
     joined = per_pkg.join(origins, "account_number", "left")
     return (joined.groupBy("origin_state")
             .agg(F.count_distinct("account_number").alias("accounts"),
@@ -59,7 +58,7 @@ def origin_warehouse_spend(valid: DataFrame, accounts: DataFrame) -> DataFrame:
 def inactive_account_charges(raw: DataFrame, accounts: DataFrame) -> DataFrame:
     """Billable lines of accounts that are unknown or closed, one row per line."""
     c = F.col
-    status = broadcast_if_small(accounts.select("account_number", c("active").alias("_active")))
+    status = accounts.select("account_number", c("active").alias("_active"))
     lines = (raw.where(is_billable())
              .select("line_seq", "account_number", "invoice_number", "tracking_id",
                      parse_amount(c("net_amount")).alias("net_amount")))
@@ -100,7 +99,7 @@ def late_adjustments(raw: DataFrame, invoices: DataFrame) -> DataFrame:
                      parse_amount(c("net_amount")).alias("net_amount"),
                      parse_timestamp(c("txn_date")).cast("date").alias("ship_day"))
              .where(c("ship_day").isNotNull()))
-    periods = broadcast_if_small(invoices.select("invoice_number", "period_start"))
+    periods = invoices.select("invoice_number", "period_start")
     joined = lines.join(periods, "invoice_number", "inner")
     return (joined.withColumn("days_late", F.datediff(c("period_start"), c("ship_day")))
             .where(c("days_late") > 0)
@@ -117,7 +116,7 @@ def invoice_header_validation(invoices: DataFrame, raw: DataFrame, accounts: Dat
     """Invoice headers failing any check, with their sorted, comma-joined reasons."""
     c = F.col
     billed = raw.select("invoice_number").distinct().select("invoice_number", F.lit(True).alias("_has_lines"))
-    known = broadcast_if_small(accounts.select("account_number", F.lit(True).alias("_known")))
+    known = accounts.select("account_number", F.lit(True).alias("_known"))
     h = (invoices.join(billed, "invoice_number", "left").join(known, "account_number", "left"))
     failed = {
         "BAD_CURRENCY": ~F.coalesce(c("currency") == rules.CURRENCY, F.lit(False)),

@@ -15,17 +15,6 @@ def grand_total(measure: str) -> Column:
     return F.sum(measure).over(Window.partitionBy())
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark a dimension table for broadcast only after checking its size.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger table is left
-    to Spark's shuffle join (with adaptive skew handling).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def label_order(c: Column, labels) -> Column:
     """Position of ``c`` in an ordered label list, for sorting by label order."""
     return F.array_position(F.array(*[F.lit(x) for x in labels]), c)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from freightlens import rules
 from freightlens.functions.measures import pct_round
-from freightlens.operators.common import broadcast_if_small, label_order
+from freightlens.operators.common import label_order
 
 
 def fee_incidence_by_zone_group(valid: DataFrame, ships: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def transit_outliers_by_zone(ships: DataFrame, fraction: str = "0.95") -> DataFr
     c = F.col
     # One row per zone present (zones 1 to 8 on the validated profile); the
     # size is still checked because any shipment table may be passed.
-    thresholds = broadcast_if_small(zone_transit_percentile(ships, fraction))
+    thresholds = zone_transit_percentile(ships, fraction)
     timed = ships.where(c("zone").isNotNull() & c("transit_days").isNotNull())
     return (timed.join(thresholds, "zone")
             .where(c("transit_days") > c("transit_threshold"))

@@ -14,6 +14,8 @@ committed version together with the batch's progress mark, so:
 * every batch's write cuts the lineage of the previous ones.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from freightlens.operators.shipments import enrich_validated
 from freightlens.plans.store import OutputStore
 
 STATE = "package_state"
+SHIPMENTS = "shipments"
+MARK_FORMAT = "%Y-%m-%dT%H:%M:%S.%f"
 DECIMAL_ZERO = "0.00"
 
 
@@ -93,15 +97,15 @@ def _ntz(value):
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
-def merge_batch(spark: SparkSession, raw: DataFrame, store: OutputStore, lower, upper) -> None:
-    """Fold the lines with ``lower < loaded_at <= upper`` into the package state."""
-    mark = upper.strftime("%Y-%m-%dT%H:%M:%S.%f")
+def merge_batch(spark: SparkSession, raw: DataFrame, store: OutputStore, upper) -> None:
+    """Fold the lines loaded after the last committed mark and up to ``upper`` into the package state."""
+    mark = upper.strftime(MARK_FORMAT)
     last = store.latest_mark(STATE)
     if last is not None and last >= mark:
         return
     window = F.col("loaded_at") <= _ntz(upper)
-    if lower is not None:
-        window = window & (F.col("loaded_at") > _ntz(lower))
+    if last is not None:
+        window = window & (F.col("loaded_at") > _ntz(datetime.strptime(last, MARK_FORMAT)))
     batch = batch_state(valid_zone_lines(clean_charge_lines(raw.where(window))))
     if store.latest_path(STATE) is None:
         merged = batch
@@ -111,11 +115,14 @@ def merge_batch(spark: SparkSession, raw: DataFrame, store: OutputStore, lower,
 
 
 def incremental_merge(spark: SparkSession, raw: DataFrame, output_root: str, batches: int = 4) -> DataFrame:
-    """Feed the lines in ascending ``loaded_at`` batches and return the current
-    shipment table, equal to the validated shipments over all lines."""
+    """Feed new lines in ascending ``loaded_at`` batches, then commit and return the
+    shipment table, equal to the validated shipments over all lines loaded so far."""
     store = OutputStore(spark, output_root)
-    lower = None
     for upper in load_marks(raw, batches):
-        merge_batch(spark, raw, store, lower, upper)
-        lower = upper
-    return shipments_from_state(store.read(STATE))
+        merge_batch(spark, raw, store, upper)
+    mark = store.latest_mark(STATE)
+    if mark is None:
+        return shipments_from_state(batch_state(valid_zone_lines(clean_charge_lines(raw))))
+    if store.latest_mark(SHIPMENTS) != mark:
+        store.write(shipments_from_state(store.read(STATE)), SHIPMENTS, mark=mark)
+    return store.read(SHIPMENTS)

@@ -5,6 +5,8 @@ atomically; jobs that run several steps skip the steps already committed
 for the same run id, so a rerun after a stop resumes where it left off.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,6 @@ from freightlens.sources.tables import (
     CHARGE_LINE_SCHEMA,
     read_charge_lines,
     read_table,
-    with_null_tokens,
 )
 
 
@@ -144,16 +145,26 @@ def dedupe_job(spark: SparkSession, lines_path: str, output_root: str, run_id: s
 REFRESH_OUTPUTS = ("shipments", "line_quarantine", "load_audit") + VALIDATED_REPORTS
 
 
-def refresh_job(spark: SparkSession, lines_path: str, output_root: str, run_id: str) -> DataFrame:
+def _open_run(store: OutputStore) -> str:
+    """The newest run if it was stopped before its last output, else a new one."""
+    runs = store.commits().where(F.col("name").isin(*REFRESH_OUTPUTS)).groupBy("run_id").agg(
+        F.count_distinct("name").alias("done"), F.max("committed_at").alias("at"))
+    last = runs.orderBy(F.col("at").desc()).first()
+    return last["run_id"] if last and last["done"] < len(REFRESH_OUTPUTS) else uuid.uuid4().hex
+
+
+def refresh_job(spark: SparkSession, lines_path: str, output_root: str, run_id: str = None) -> DataFrame:
     """The whole refresh: shipment table, quarantine, audit and six reports.
 
     Input columns are validated before any write.  Each output is committed
-    on its own; a rerun with the same ``run_id`` skips committed outputs and
-    resumes at the first unfinished one.  Returns (output, rows).
+    on its own.  Without a ``run_id`` a run that was stopped is resumed at its
+    first unfinished output, and after a finished one everything is computed
+    again.  Returns (output, rows).
     """
     raw = read_checked_lines(spark, lines_path)
     clean = clean_charge_lines(raw)
     store = OutputStore(spark, output_root)
+    run_id = run_id or _open_run(store)
     done = {r["name"] for r in store.commits().where(F.col("run_id") == run_id)
             .select("name").distinct().collect()}
     for name in REFRESH_OUTPUTS:
@@ -192,8 +203,3 @@ def header_quarantine_job(spark: SparkSession, invoices: DataFrame, raw: DataFra
     store = OutputStore(spark, output_root)
     store.write(invoice_header_validation(invoices, raw, accounts), "invoice_quarantine", run_id)
     return store.read("invoice_quarantine")
-
-
-def raw_from_table(df: DataFrame) -> DataFrame:
-    """Apply the missing-value tokens to an already loaded raw line table."""
-    return with_null_tokens(df)

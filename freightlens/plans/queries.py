@@ -8,6 +8,8 @@ streaming state write under the session's checkpoint folder.
 
 import hashlib
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,10 +118,11 @@ def shipments_as_billed(spark: SparkSession, d: str) -> DataFrame:
     return spark.table("v_shipment_enriched")
 
 
-def shipments_as_of(spark: SparkSession, d: str) -> DataFrame:
-    """Shipments as they stood at the median load time of the lines."""
+def shipments_as_of(spark: SparkSession, d: str, cutoff: datetime = None) -> DataFrame:
+    """Shipments as they stood at ``cutoff``, by default the median load time of the lines."""
     raw = _raw(spark, d)
-    cutoff = raw.agg(F.percentile_approx("loaded_at", 0.5, 10_000)).scalar()
+    cutoff = (raw.agg(F.percentile_approx("loaded_at", 0.5, 10_000)).scalar() if cutoff is None
+              else F.lit(cutoff.isoformat(" ")).cast("timestamp_ntz"))
     return sh.shipments_validated(raw.where(F.col("loaded_at") <= cutoff))
 
 
@@ -141,7 +144,7 @@ def shipments_incremental_merge(spark: SparkSession, d: str) -> DataFrame:
 
 
 def invoice_refresh_end_to_end(spark: SparkSession, d: str) -> DataFrame:
-    return jobs.refresh_job(spark, table_path(d, "charge_lines"), _work(spark, "refresh", d), run_id=d)
+    return jobs.refresh_job(spark, table_path(d, "charge_lines"), _work(spark, "refresh", d))
 
 
 def spend_reports_validated(spark: SparkSession, d: str) -> DataFrame:
@@ -383,24 +386,21 @@ def scenario_coverage(spark: SparkSession, d: str) -> DataFrame:
 
 # --- streaming ------------------------------------------------------------------------------------------
 
-_LINE_FILES = "charge_lines*.parquet"
-
-
 def stream_package_totals(spark: SparkSession, d: str) -> DataFrame:
-    return streams.stream_package_totals(spark, d, _work(spark, "stream_package_totals", d), _LINE_FILES)
+    return streams.stream_package_totals(spark, table_path(d, "charge_lines"), _work(spark, "stream_package_totals", d))
 
 
 def stream_daily_volume(spark: SparkSession, d: str) -> DataFrame:
-    return streams.stream_daily_volume(spark, d, _work(spark, "stream_daily_volume", d), _LINE_FILES)
+    return streams.stream_daily_volume(spark, table_path(d, "charge_lines"), _work(spark, "stream_daily_volume", d))
 
 
 def stream_invoice_totals(spark: SparkSession, d: str) -> DataFrame:
-    return streams.stream_invoice_totals(spark, d, _work(spark, "stream_invoice_totals", d), _LINE_FILES)
+    return streams.stream_invoice_totals(spark, table_path(d, "charge_lines"), _work(spark, "stream_invoice_totals", d))
 
 
 def stream_line_quarantine(spark: SparkSession, d: str) -> DataFrame:
-    return streams.stream_line_quarantine(spark, d, _work(spark, "stream_line_quarantine", d), _LINE_FILES)
+    return streams.stream_line_quarantine(spark, table_path(d, "charge_lines"), _work(spark, "stream_line_quarantine", d))
 
 
 def stream_load_monitor(spark: SparkSession, d: str) -> DataFrame:
-    return streams.stream_load_monitor(spark, d, _work(spark, "stream_load_monitor", d), _LINE_FILES)
+    return streams.stream_load_monitor(spark, table_path(d, "charge_lines"), _work(spark, "stream_load_monitor", d))

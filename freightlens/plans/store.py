@@ -32,7 +32,9 @@ class OutputStore:
         """All commit records (empty when nothing was committed yet)."""
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def _record(self, name: str, version: str, run_id: str, mark: str) -> None:

@@ -48,12 +48,15 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "freig
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, state and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``; only when the session has none (a
-    single-machine run) a fresh private folder is created and set, so a
-    cluster always uses the folder it names.
+    Read from ``spark.checkpoint.dir``.  A session on one machine that has none
+    gets a fresh private folder; on a cluster that is an error, as executors
+    don't share their disks.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors of {master} share")
         root = tempfile.mkdtemp(prefix="freightlens-")
         spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)

@@ -27,13 +27,23 @@ from freightlens.sources.tables import CHARGE_LINE_SCHEMA, with_null_tokens
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_line_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                     files_per_trigger: int = None) -> DataFrame:
-    """Charge line files arriving in ``folder`` as a stream, tokens as null."""
-    reader = spark.readStream.schema(CHARGE_LINE_SCHEMA).option("pathGlobFilter", file_glob)
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).isDirectory()
+
+
+def read_line_stream(spark: SparkSession, table: str, files_per_trigger: int = None) -> DataFrame:
+    """The charge line table at ``table`` as a stream, tokens as null.
+
+    The table is a folder in which part files arrive, or a single file.
+    """
+    reader = spark.readStream.schema(CHARGE_LINE_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return with_null_tokens(reader.parquet(folder))
+    if not _is_folder(spark, table):
+        table, _, name = table.rpartition("/")
+        reader = reader.option("pathGlobFilter", name)
+    return with_null_tokens(reader.parquet(table))
 
 
 def _upsert_writer(table_path: str):
@@ -47,6 +57,7 @@ def _upsert_writer(table_path: str):
 def run_upsert(agg: DataFrame, table_path: str, checkpoint: str) -> None:
     """Run an aggregating stream to the end of the available input, upserting
     updated rows into the keyed table at ``table_path``."""
+    use_rocksdb_state(agg.sparkSession)
     query = (agg.writeStream.outputMode("update")
              .foreachBatch(_upsert_writer(table_path))
              .option("checkpointLocation", checkpoint)
@@ -92,9 +103,9 @@ def package_totals_stream(lines: DataFrame) -> DataFrame:
                       "last_loaded_at")
 
 
-def stream_package_totals(spark: SparkSession, folder: str, work: str, file_glob: str = "*.parquet") -> DataFrame:
+def stream_package_totals(spark: SparkSession, table: str, work: str) -> DataFrame:
     """Run the package-totals stream over the available files; return the keyed table."""
-    lines = read_line_stream(spark, folder, file_glob)
+    lines = read_line_stream(spark, table)
     run_upsert(package_totals_stream(lines), f"{work}/table", f"{work}/checkpoint")
     return read_keyed(spark, f"{work}/table", ["tracking_id"], PACKAGE_TOTAL_COLUMNS)
 
@@ -112,8 +123,8 @@ def daily_volume_stream(lines: DataFrame) -> DataFrame:
                                            money(F.sum("amount")).alias("amount"))
 
 
-def stream_daily_volume(spark: SparkSession, folder: str, work: str, file_glob: str = "*.parquet") -> DataFrame:
-    lines = read_line_stream(spark, folder, file_glob)
+def stream_daily_volume(spark: SparkSession, table: str, work: str) -> DataFrame:
+    lines = read_line_stream(spark, table)
     run_upsert(daily_volume_stream(lines), f"{work}/table", f"{work}/checkpoint")
     return read_keyed(spark, f"{work}/table", ["ship_date"], ["lines", "amount"])
 
@@ -134,9 +145,8 @@ def invoice_totals_stream(lines: DataFrame) -> DataFrame:
     )
 
 
-def stream_invoice_totals(spark: SparkSession, folder: str, work: str, file_glob: str = "*.parquet") -> DataFrame:
-    use_rocksdb_state(spark)
-    lines = read_line_stream(spark, folder, file_glob)
+def stream_invoice_totals(spark: SparkSession, table: str, work: str) -> DataFrame:
+    lines = read_line_stream(spark, table)
     run_upsert(invoice_totals_stream(lines), f"{work}/table", f"{work}/checkpoint")
     return read_keyed(spark, f"{work}/table", ["invoice_number"],
                       ["lines", "billed_total", "first_loaded_at", "last_loaded_at"])
@@ -158,8 +168,8 @@ def load_monitor_stream(lines: DataFrame) -> DataFrame:
     )
 
 
-def stream_load_monitor(spark: SparkSession, folder: str, work: str, file_glob: str = "*.parquet") -> DataFrame:
-    lines = read_line_stream(spark, folder, file_glob)
+def stream_load_monitor(spark: SparkSession, table: str, work: str) -> DataFrame:
+    lines = read_line_stream(spark, table)
     run_upsert(load_monitor_stream(lines), f"{work}/table", f"{work}/checkpoint")
     return read_keyed(spark, f"{work}/table", ["window_start"],
                       ["lines", "billable_lines", "bad_amount_lines", "amount"])
@@ -167,12 +177,12 @@ def stream_load_monitor(spark: SparkSession, folder: str, work: str, file_glob:
 
 # --- quarantine routing -------------------------------------------------------------
 
-def stream_line_quarantine(spark: SparkSession, folder: str, work: str, file_glob: str = "*.parquet") -> DataFrame:
+def stream_line_quarantine(spark: SparkSession, table: str, work: str) -> DataFrame:
     """Route failing lines with reasons to a quarantine sink and passing lines,
     typed, to a clean sink.  Both are file sinks, whose commit log makes the
     output exactly-once across restarts.  Returns the quarantine table."""
     c = F.col
-    lines = read_line_stream(spark, folder, file_glob)
+    lines = read_line_stream(spark, table)
     checked = lines.withColumn("reasons", quarantine_reasons(lines))
     failing = checked.where(c("reasons") != "").select("line_seq", "tracking_id", "reasons")
     passing = clean_charge_lines(checked.where(c("reasons") == "").drop("reasons"))

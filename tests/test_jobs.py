@@ -107,8 +107,8 @@ def test_dedupe_keeps_one_row_per_line(spark, tiny):
 
 def test_stream_package_totals_restart_does_not_double_count(spark, tiny):
     work = fresh()
-    first = streams.stream_package_totals(spark, tiny, work, "charge_lines*.parquet")
-    again = streams.stream_package_totals(spark, tiny, work, "charge_lines*.parquet")
+    first = streams.stream_package_totals(spark, table_path(tiny, "charge_lines"), work)
+    again = streams.stream_package_totals(spark, table_path(tiny, "charge_lines"), work)
     assert rows(first) == rows(again)
     raw = load_tables(spark, tiny, "charge_lines")
     batch = shipments_validated(raw).select("tracking_id", "total_charge")
@@ -116,14 +116,78 @@ def test_stream_package_totals_restart_does_not_double_count(spark, tiny):
 
 
 def test_stream_invoice_totals_counts_each_line_once(spark, tiny):
-    out = streams.stream_invoice_totals(spark, tiny, fresh(), "charge_lines*.parquet")
+    out = streams.stream_invoice_totals(spark, table_path(tiny, "charge_lines"), fresh())
     raw = load_tables(spark, tiny, "charge_lines")
     expected = raw.groupBy("invoice_number").agg(F.count_distinct("line_seq").alias("n"))
     assert rows(out.select("invoice_number", "lines")) == rows(expected)
 
 
 def test_stream_quarantine_matches_batch(spark, tiny):
-    out = streams.stream_line_quarantine(spark, tiny, fresh(), "charge_lines*.parquet")
+    out = streams.stream_line_quarantine(spark, table_path(tiny, "charge_lines"), fresh())
     from freightlens.operators.lines import split_quarantine
     failing, _ = split_quarantine(load_tables(spark, tiny, "charge_lines"))
     assert rows(out) == rows(failing)
+
+
+def test_merge_continues_from_the_last_committed_load(spark, tiny):
+    """Loads that arrive between two runs are added once, whatever the new cut points are."""
+    raw = load_tables(spark, tiny, "charge_lines")
+    cut = raw.agg(F.percentile_approx("loaded_at", 0.8)).scalar()
+    root = fresh()
+    early = raw.where(F.col("loaded_at") <= cut)
+    assert rows(incremental.incremental_merge(spark, early, root, batches=3)) == rows(shipments_validated(early))
+    assert rows(incremental.incremental_merge(spark, raw, root, batches=4)) == rows(shipments_validated(raw))
+
+
+def test_refresh_sees_new_lines_and_resumes_a_stopped_run(spark, tiny, monkeypatch):
+    path, root = fresh() + "/lines.parquet", fresh()
+    raw = spark.read.parquet(table_path(tiny, "charge_lines"))
+    raw.where("line_seq % 2 = 0").write.parquet(path)
+    first = {r.output: r.rows for r in jobs.refresh_job(spark, path, root).collect()}
+    raw.where("line_seq % 2 = 1").write.mode("append").parquet(path)
+    write, written = OutputStore.write, []
+
+    def stopping(self, df, name, *args, **kwargs):
+        if name == "load_audit" and len(written) == 2:
+            written.append("stopped")
+            raise RuntimeError("stopped")
+        written.append(name)
+        return write(self, df, name, *args, **kwargs)
+
+    monkeypatch.setattr(OutputStore, "write", stopping)
+    try:
+        jobs.refresh_job(spark, path, root)
+        raise AssertionError("expected the run to stop")
+    except RuntimeError:
+        pass
+    second = {r.output: r.rows for r in jobs.refresh_job(spark, path, root).collect()}
+    assert written == ["shipments", "line_quarantine", "stopped", *jobs.REFRESH_OUTPUTS[2:]]
+    assert second["shipments"] == shipments_validated(load_tables(spark, tiny, "charge_lines")).count() > first["shipments"]
+
+
+def test_streams_read_a_folder_of_part_files_and_later_files(spark, tiny):
+    tables, work = fresh(), fresh()
+    raw = spark.read.parquet(table_path(tiny, "charge_lines"))
+    raw.limit(5).write.parquet(f"{tables}/charge_lines_old.parquet")
+    raw.where("line_seq % 3 = 0").repartition(3).write.parquet(f"{tables}/charge_lines.parquet")
+    streams.stream_load_monitor(spark, f"{tables}/charge_lines.parquet", work)
+    raw.where("line_seq % 3 != 0").write.mode("append").parquet(f"{tables}/charge_lines.parquet")
+    both = streams.stream_load_monitor(spark, f"{tables}/charge_lines.parquet", work)
+    assert rows(both) == rows(streams.stream_load_monitor(spark, table_path(tiny, "charge_lines"), fresh()))
+
+
+def test_csv_keeps_white_space_and_empty_text(spark):
+    from freightlens.sources.csv import read_csv, write_csv
+    df = spark.createDataFrame([(" a ", 1), ("", 2), (None, 3), ("x,\"y\"\nz ", 4)], "text string, n int")
+    path = fresh() + "/csv"
+    write_csv(df, path)
+    assert rows(read_csv(spark, path, df.schema)) == rows(df)
+
+
+def test_shipments_as_of_a_cutoff(spark, tiny):
+    from datetime import datetime
+
+    from freightlens.plans import queries
+    assert queries.shipments_as_of(spark, tiny, datetime(2000, 1, 1)).isEmpty()
+    late = queries.shipments_as_of(spark, tiny, datetime(2100, 1, 1))
+    assert rows(late) == rows(shipments_validated(load_tables(spark, tiny, "charge_lines")))

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from freightlens.session import checkpoint_root
 
 BLOCK = 32
+#: Links per task; a graph of few links is spread over the session's cores only.
+_LINKS_PER_TASK = 200_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,23 +31,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     checkpoint_root(links.sparkSession)
     edges = links.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("low")) \
         .where("id != low").distinct().checkpoint()
-    before = None
+    before, cores = None, links.sparkSession.sparkContext.defaultParallelism
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("id", "low").cast("decimal(38,0)"))).first()
         if state == before:
             return edges.select("id", F.col("low").alias("class_id")).union(
                 edges.select("low", "low").distinct())
-        before = state
+        before, tasks = state, max(cores, state[0] // _LINKS_PER_TASK)
+        edges = edges.coalesce(tasks)
         near = edges.select("id", F.col("low").alias("near")).union(edges.select("low", "id"))
         lowest = near.groupBy("id").agg(F.min("near").alias("low")).select(
-            "id", F.least("id", "low").alias("low")).checkpoint()
+            "id", F.least("id", "low").alias("low")).coalesce(tasks).checkpoint()
         larger = near.where("near > id").join(lowest, "id").select(F.col("near").alias("id"), "low").distinct()
-        larger = larger.checkpoint()
+        larger = larger.coalesce(tasks).checkpoint()
         lowest = larger.groupBy("id").agg(F.min("low").alias("lowest"))
         edges = larger.join(lowest, "id").select(
             F.explode(F.array(F.struct("id", F.col("lowest").alias("low")),
                               F.struct(F.col("low").alias("id"), F.col("lowest").alias("low")))).alias("e")) \
-            .select("e.*").where("id != low").distinct().checkpoint()
+            .select("e.*").where("id != low").distinct().coalesce(tasks).checkpoint()
 
 
 def linked_items(members: DataFrame, describe, verify, block: int = BLOCK) -> tuple[DataFrame, DataFrame]:
@@ -81,5 +84,5 @@ def linked_items(members: DataFrame, describe, verify, block: int = BLOCK) -> tu
     more = verify(apart, described).checkpoint()
     if more.isEmpty():
         return links, classes
-    links = links.union(more)
-    return links, connected_components(links)
+    joined = connected_components(classes.select("id", "class_id").toDF("a", "b").union(more))
+    return links.union(more), joined

@@ -13,6 +13,7 @@ each, the work stays in proportion to the items.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightlens.llm.columns import settled
 from freightlens.session import checkpoint_root
 
 BLOCK = 32
@@ -64,14 +65,14 @@ def linked_items(members: DataFrame, describe, verify, block: int = BLOCK) -> tu
     checkpoint_root(members.sparkSession)
     shared = members.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last"),
                                            F.count("*").alias("n")).where("first < last").select("bucket", "n").checkpoint()
-    members = members.join(shared, "bucket").checkpoint()
+    members = settled(members.join(shared, "bucket"))
     weights = members.groupBy("id").agg(F.sum("n").alias("weight")).checkpoint()
-    members = members.join(weights, "id").checkpoint()
+    members = settled(members.join(weights, "id"))
     hubs = members.groupBy("bucket").agg(F.min(F.struct(-F.col("weight"), "id"))["id"].alias("hub")).checkpoint()
-    compared = members.join(hubs, "bucket").where("id != hub").select(
-        F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct().checkpoint()
+    compared = settled(members.join(hubs, "bucket").where("id != hub").select(
+        F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
     described = describe(weights.select("id"))
-    links = verify(compared, described).checkpoint()
+    links = settled(verify(compared, described))
     classes = connected_components(links)
 
     parts = F.pmod(F.xxhash64("bucket", "id"), F.ceil(F.col("n") / block))
@@ -81,7 +82,7 @@ def linked_items(members: DataFrame, describe, verify, block: int = BLOCK) -> tu
     apart = labelled.withColumnRenamed("id", "a").join(right, ["bucket", "part"]) \
         .where("a < b and class_id != class_b").select("a", "b").distinct() \
         .join(compared, ["a", "b"], "left_anti").checkpoint()
-    more = verify(apart, described).checkpoint()
+    more = settled(verify(apart, described))
     if more.isEmpty():
         return links, classes
     joined = connected_components(classes.select("id", "class_id").toDF("a", "b").union(more))

@@ -1,4 +1,4 @@
-"""Small helpers for column expressions and column names."""
+"""Small helpers for column expressions, column names and intermediate results."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,3 +15,14 @@ def unused_name(df: DataFrame, wanted: str) -> str:
     while wanted.lower() in taken:
         wanted += "_"
     return wanted
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` written to the checkpoint folder, with the shuffle files that led to it given back.
+
+    Spark deletes shuffle files only once the driver has collected the objects
+    that name them, which a driver with free memory puts off while disks fill up.
+    """
+    written = df.checkpoint()
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return written

@@ -29,7 +29,7 @@ UNIT = regex.compile(rf" (?=[^{_SPACE}])")
 WIDE_SPACE = re.compile(rf" (?:[{_SPACE}]|\Z)")
 
 #: Units remembered per Python worker; the memory starts afresh when it is full.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 
 
 def byte_of_character():

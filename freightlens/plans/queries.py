@@ -8,13 +8,13 @@ streaming state write under the session's checkpoint folder.
 
 import hashlib
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.operators import accounts as acct
-from freightlens.operators import audits, billed_reports, fees, reports, scenario, zones
+from freightlens.operators import audits, billed_reports, claims, fees, reports, scenario, zones
 from freightlens.operators import lines as ln
 from freightlens.operators import packages as pk
 from freightlens.operators import shipments as sh
@@ -45,6 +45,14 @@ def _billed(spark, d):
     return sh.shipments_as_billed(_raw(spark, d))
 
 
+def _deduplicated(spark, d):
+    return ln.clean_charge_lines(ln.dedupe_lines(_raw(spark, d)))
+
+
+def _ships_with_service(spark, d):
+    return sh.shipments_from_valid_lines(_valid(spark, d), {"service": pk.first_of_class("charge_desc", "FRT")})
+
+
 def _work(spark, name, d):
     tag = hashlib.sha1(d.rstrip("/").encode()).hexdigest()[:12]
     return work_location(spark, f"{name}/{tag}")
@@ -251,8 +259,7 @@ def account_kpis(spark: SparkSession, d: str) -> DataFrame:
 
 
 def service_summary(spark: SparkSession, d: str) -> DataFrame:
-    ships = sh.shipments_from_valid_lines(_valid(spark, d), {"service": pk.first_of_class("charge_desc", "FRT")})
-    return reports.service_summary(ships)
+    return reports.service_summary(_ships_with_service(spark, d))
 
 
 # --- as-billed reports ---------------------------------------------------------------------
@@ -384,6 +391,39 @@ def scenario_coverage(spark: SparkSession, d: str) -> DataFrame:
     return scenario.scenario_coverage(load_tables(spark, d, "origin_scenario"), _ships(spark, d))
 
 
+# --- claims, balances and rates ---------------------------------------------------------------------------
+
+def double_billed_fees(spark: SparkSession, d: str) -> DataFrame:
+    return claims.double_billed_fees(_deduplicated(spark, d))
+
+
+def late_delivery_refunds(spark: SparkSession, d: str) -> DataFrame:
+    return claims.late_delivery_refunds(_ships_with_service(spark, d))
+
+
+def carrier_claims(spark: SparkSession, d: str) -> DataFrame:
+    """Write the claims file for the carrier as headed CSV and return its rows."""
+    path = _work(spark, "carrier_claims", d)
+    found = claims.carrier_claims(duplicate_charge_lines(spark, d), double_billed_fees(spark, d),
+                                  late_delivery_refunds(spark, d), inactive_account_charges(spark, d))
+    csv_io.write_csv(found, path)
+    return csv_io.read_csv(spark, path, found.schema)
+
+
+def effective_rate_card(spark: SparkSession, d: str) -> DataFrame:
+    return claims.effective_rate_card(_ships_with_service(spark, d))
+
+
+def spend_cube(spark: SparkSession, d: str) -> DataFrame:
+    return claims.spend_cube(_ships(spark, d))
+
+
+def invoice_aging(spark: SparkSession, d: str, as_of: date = date(2026, 2, 15)) -> DataFrame:
+    """Open invoice balances on ``as_of``."""
+    invoices, payments = load_tables(spark, d, "invoices", "invoice_payments")
+    return claims.invoice_aging(invoices, _deduplicated(spark, d), payments, as_of)
+
+
 # --- streaming ------------------------------------------------------------------------------------------
 
 def stream_package_totals(spark: SparkSession, d: str) -> DataFrame:

@@ -33,6 +33,13 @@ INVOICE_SCHEMA = T.StructType([
     T.StructField("received_at", T.TimestampNTZType()),
 ])
 
+PAYMENT_SCHEMA = T.StructType([
+    T.StructField("payment_id", T.LongType()),
+    T.StructField("invoice_number", T.StringType()),
+    T.StructField("paid_on", T.DateType()),
+    T.StructField("amount", T.DecimalType(18, 2)),
+])
+
 SCENARIO_SCHEMA = T.StructType([
     T.StructField("tracking_id", T.StringType()),
     T.StructField("receiver_state", T.StringType()),
@@ -51,6 +58,7 @@ ACCOUNT_SCHEMA = T.StructType([
 SCHEMAS = {
     "charge_lines": CHARGE_LINE_SCHEMA,
     "invoices": INVOICE_SCHEMA,
+    "invoice_payments": PAYMENT_SCHEMA,
     "origin_scenario": SCENARIO_SCHEMA,
     "shipper_accounts": ACCOUNT_SCHEMA,
 }

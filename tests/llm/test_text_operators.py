@@ -111,3 +111,15 @@ def test_first_occurrence_of_a_line_stays(spark):
     assert found == {0: (texts[0], 0), 1: ("own words here\nok", 1), 2: ("", 3), 3: (None, 0), 4: ("", 0), 5: ("", 1),
                      None: (line, 0)}
     assert without_repeated_lines(df.where("false")).collect() == []
+
+
+def test_lines_with_one_typo_are_repeats(spark):
+    draw = random.Random(7)
+    lines = [" ".join(words(draw, draw.randrange(5, 51))) for _ in range(400)]
+    typos = []
+    for line in lines:  # made-up typing errors
+        at = draw.randrange(len(line))
+        typos.append(line[:at] + "z" + line[at + draw.randrange(2):])
+    df = spark.createDataFrame([(0, "\n".join(lines), "x"), (1, "\n".join(typos), "x")], DOCS)
+    gone = {r.doc_id: r.gone for r in without_repeated_lines(df, removed="gone").collect()}
+    assert gone[0] == 0 and gone[1] >= 392

@@ -108,7 +108,7 @@ def test_first_occurrence_of_a_line_stays(spark):
     texts = [f"{line}\nok\n\n{long}", f"own words here\n{line.upper()}!\nok", f"{long[:-1]}z\n{line}\n{line}", None, "", line]
     df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(None, line, "x")], DOCS)
     found = {r.doc_id: (r.text, r.gone) for r in without_repeated_lines(df, removed="gone").collect()}
-    assert found == {0: (texts[0], 0), 1: ("own words here\nok", 1), 2: ("", 3), 3: (None, 0), 4: ("", 0), 5: ("", 1),
+    assert found == {0: (texts[0], 0), 1: ("own words here", 2), 2: ("", 3), 3: (None, 0), 4: ("", 0), 5: ("", 1),
                      None: (line, 0)}
     assert without_repeated_lines(df.where("false")).collect() == []
 
@@ -123,3 +123,10 @@ def test_lines_with_one_typo_are_repeats(spark):
     df = spark.createDataFrame([(0, "\n".join(lines), "x"), (1, "\n".join(typos), "x")], DOCS)
     gone = {r.doc_id: r.gone for r in without_repeated_lines(df, removed="gone").collect()}
     assert gone[0] == 0 and gone[1] >= 392
+
+
+def test_short_lines_are_removed_only_if_equal(spark):
+    script = "".join(map(chr, range(0x4E00, 0x4E28)))  # made-up text without spaces
+    texts = [f"Chapter 12\nEnd\n--\n{script}", f"Chapter 13\nend.\n--\n{script[:20]}x{script[21:]}"]
+    df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS)
+    assert {r.doc_id: r.text for r in without_repeated_lines(df).collect()} == {0: texts[0], 1: "Chapter 13\n--"}

@@ -1,15 +1,18 @@
-"""Classes of linked items, found without comparing all pairs of a group.
+"""Classes of linked items, found without comparing pairs that are already in one class.
 
 Candidate pairs come as buckets of items that may be alike.  First every item is
 compared with the hub of each of its buckets, the item that shares most with
 the others, as an original does among its copies.  That joins a large group with
-as many comparisons as it has members.  Then each bucket is dealt into blocks,
-and items of a block that are still in different classes are compared pair by
-pair.  A bucket of up to ``BLOCK`` items is one block, so there every pair is
-compared or already in one class; in larger ones, which are dealt differently
-each, the work stays in proportion to the items.
+as many comparisons as it has members.  Then each bucket is dealt into small
+blocks, and items of a block that are still in different classes are compared
+pair by pair, which joins most of what the hub has missed.  Last, whatever is
+still in different classes of a bucket is compared, large block against large
+block, so that many tasks share one bucket.  In the end every pair of a bucket
+is compared or in one class.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,10 @@ from freightlens.llm.columns import settled
 from freightlens.session import checkpoint_root
 
 BLOCK = 32
+#: Items per block when all blocks of a bucket meet each other.
+LARGE_BLOCK = 512
+#: Most buckets hold one item and are dropped; they are searched in so many parts, so that shuffle files of one part exist at a time.
+_PASSES = 4
 #: Links per task; a graph of few links is spread over the session's cores only.
 _LINKS_PER_TASK = 200_000
 
@@ -52,6 +59,37 @@ def connected_components(links: DataFrame) -> DataFrame:
             .select("e.*").where("id != low").distinct().coalesce(tasks).checkpoint()
 
 
+def _with_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """``members`` with their class, an item without links being its own."""
+    return members.join(classes, "id", "left").select("bucket", "n", "id", F.coalesce("class_id", "id").alias("class_id"))
+
+
+def _different(labelled: DataFrame, keys: list[str]) -> DataFrame:
+    """Pairs (a, b) of items in different classes that agree in ``keys``; of two different blocks, only pairs across them."""
+    right = labelled.select(*keys, F.col("part").alias("part_b"), F.col("id").alias("b"), F.col("class_id").alias("class_b"))
+    across = "and (low = high or part != part_b)" if "low" in keys else ""
+    return labelled.withColumnRenamed("id", "a").join(right, keys) \
+        .where(f"a < b and class_id != class_b {across}").select("a", "b").distinct()
+
+
+def _pairs_within_blocks(members: DataFrame, classes: DataFrame, block: int) -> DataFrame:
+    """Pairs in different classes that fall into the same small block of a bucket."""
+    part = F.pmod(F.xxhash64("bucket", "id"), F.ceil(F.col("n") / block))
+    return _different(_with_classes(members, classes).withColumn("part", part).checkpoint(), ["bucket", "part"])
+
+
+def _pairs_across_blocks(members: DataFrame, classes: DataFrame, block: int) -> DataFrame:
+    """All pairs in different classes of the buckets that are more than one small block."""
+    labelled = _with_classes(members.where(F.col("n") > block), classes).checkpoint()
+    mixed = labelled.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")) \
+        .where("low != high").select("bucket")
+    blocks = F.ceil(F.col("n") / LARGE_BLOCK)
+    dealt = labelled.join(mixed, "bucket", "left_semi").withColumn("part", F.pmod(F.xxhash64("id"), blocks)) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    return _different(dealt.select("bucket", "part", "id", "class_id", F.least("part", "other").alias("low"),
+                                   F.greatest("part", "other").alias("high")).checkpoint(), ["bucket", "low", "high"])
+
+
 def linked_items(members: DataFrame, describe, verify, block: int = BLOCK) -> tuple[DataFrame, DataFrame]:
     """Links between items of the same bucket, and the classes they form.
 
@@ -63,9 +101,13 @@ def linked_items(members: DataFrame, describe, verify, block: int = BLOCK) -> tu
     already join it.
     """
     checkpoint_root(members.sparkSession)
-    shared = members.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last"),
-                                           F.count("*").alias("n")).where("first < last").select("bucket", "n").checkpoint()
-    members = settled(members.join(shared, "bucket"))
+    found = []
+    for number in range(_PASSES):
+        some = members.where(F.pmod("bucket", F.lit(_PASSES)) == number)
+        shared = settled(some.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last"),
+                                                    F.count("*").alias("n")).where("first < last").select("bucket", "n"))
+        found.append(settled(some.join(shared, "bucket")))
+    members = reduce(DataFrame.union, found)
     weights = members.groupBy("id").agg(F.sum("n").alias("weight")).checkpoint()
     members = settled(members.join(weights, "id"))
     hubs = members.groupBy("bucket").agg(F.min(F.struct(-F.col("weight"), "id"))["id"].alias("hub")).checkpoint()
@@ -75,15 +117,11 @@ def linked_items(members: DataFrame, describe, verify, block: int = BLOCK) -> tu
     links = settled(verify(compared, described))
     classes = connected_components(links)
 
-    parts = F.pmod(F.xxhash64("bucket", "id"), F.ceil(F.col("n") / block))
-    labelled = members.select("bucket", parts.alias("part"), "id").join(classes, "id", "left").select(
-        "bucket", "part", "id", F.coalesce("class_id", "id").alias("class_id")).checkpoint()
-    right = labelled.select("bucket", "part", F.col("id").alias("b"), F.col("class_id").alias("class_b"))
-    apart = labelled.withColumnRenamed("id", "a").join(right, ["bucket", "part"]) \
-        .where("a < b and class_id != class_b").select("a", "b").distinct() \
-        .join(compared, ["a", "b"], "left_anti").checkpoint()
-    more = settled(verify(apart, described))
-    if more.isEmpty():
-        return links, classes
-    joined = connected_components(classes.select("id", "class_id").toDF("a", "b").union(more))
-    return links.union(more), joined
+    for apart in (_pairs_within_blocks, _pairs_across_blocks):
+        pairs = apart(members, classes, block).join(compared, ["a", "b"], "left_anti").checkpoint()
+        more = settled(verify(pairs, described))
+        compared = compared.union(pairs)
+        if not more.isEmpty():
+            links = links.union(more)
+            classes = connected_components(classes.select("id", "class_id").toDF("a", "b").union(more))
+    return links, classes

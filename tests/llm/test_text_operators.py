@@ -7,6 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from freightlens.llm.bpe import BytePairCodec, with_decoded_text, with_token_ids
+from freightlens.llm.clusters import linked_items
 from freightlens.llm.decontamination import hit_words, is_contaminated, with_benchmark_hits
 from freightlens.llm.lines import without_repeated_lines
 from freightlens.llm.near_copies import band_count, near_copy_classes, one_of_each_class
@@ -130,3 +131,9 @@ def test_short_lines_are_removed_only_if_equal(spark):
     texts = [f"Chapter 12\nEnd\n--\n{script}", f"Chapter 13\nend.\n--\n{script[:20]}x{script[21:]}"]
     df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS)
     assert {r.doc_id: r.text for r in without_repeated_lines(df).collect()} == {0: texts[0], 1: "Chapter 13\n--"}
+
+
+def test_links_in_large_buckets_are_found(spark):
+    members = spark.range(1200).selectExpr("id % 2 as bucket", "id")
+    _, classes = linked_items(members, lambda ids: ids, lambda pairs, _: pairs.where("b - a = 600"))
+    assert {(r.id, r.class_id) for r in classes.collect()} == {(i, i % 600) for i in range(1200)}

@@ -11,7 +11,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.llm import bpe, decontamination, lines, near_copies, pages, passages, quality, substrings, token_counts
+from freightlens.llm import bpe, decontamination, lines, near_copies, pages, passages, quality, ranking, \
+    substrings, token_counts
 from freightlens.session import work_location
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -88,3 +89,10 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of each web page."""
     found = pages.with_main_text(_table(spark, tables, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def best_documents_per_item(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten best documents for each benchmark item by lexical score."""
+    index = ranking.lexical_index(_table(spark, tables, "documents"),
+                                  work_location(spark, f"lexical-index-{uuid.uuid4().hex}"))
+    return ranking.best_documents(index, _table(spark, tables, "benchmark"))

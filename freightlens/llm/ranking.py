@@ -16,6 +16,8 @@ kept as 64-bit hashes: two of a billion terms share one with a chance of 3 %,
 and a query term is affected far less often.
 """
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens.llm.words import word_hashes
-from freightlens.session import checkpoint_root
+from freightlens.session import checkpoint_root, work_location
 
 #: A segment ends with the document that brings it to so many terms; it bounds the memory of a task.
 SEGMENT_TERMS = 2_000_000
@@ -214,6 +216,10 @@ def best_documents(index: DataFrame, queries: DataFrame, item_id: str = "item_id
     weight = F.floor(1000 * F.ln(F.lit(2.0 * n_docs + 2) / (2 * F.col("df") + 1)))
     uses = asked.join(spread, "term").groupBy(F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("block"), "term") \
         .agg(F.collect_list(F.struct("item", (F.col("times") * weight).alias("weight"))).alias("uses"))
+    # Spark knows the size of a written table, so it can spare the lists a shuffle where the queries are few.
+    location = work_location(spark, f"query-terms-{uuid.uuid4().hex}")
+    uses.write.parquet(location)
+    uses = spark.read.parquet(location)
     lists = index.where("term is not null").join(uses, "term").select(
         "segment", "block", "term", "docs", "counts", "ids", "uses")
     segments = index.where("term is null").select(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.llm import bpe, decontamination, lines, near_copies, pages, passages, quality, ranking, \
-    substrings, token_counts
+    substrings, token_counts, warc
 from freightlens.session import work_location
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -96,3 +96,20 @@ def best_documents_per_item(spark: SparkSession, tables: str) -> DataFrame:
     index = ranking.lexical_index(_table(spark, tables, "documents"),
                                   work_location(spark, f"lexical-index-{uuid.uuid4().hex}"))
     return ranking.best_documents(index, _table(spark, tables, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """The web pages as read back from archives in which equal payloads are stored once."""
+    prefix, location = "urn:page:", work_location(spark, f"archives-{uuid.uuid4().hex}")
+    pages = _table(spark, tables, "pages").select(
+        F.col("page_id").alias("number"), F.col("url").alias("target_uri"), F.col("html").cast("binary").alias("payload"))
+    warc.write_warc(warc.with_revisits(pages).select(
+        F.concat(F.lit(prefix), "number").alias("record_id"), "record_type", "target_uri",
+        F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("recorded_at"),
+        F.concat(F.lit(prefix), "refers_to").alias("refers_to"), "payload_digest", "payload"), location)
+    found = warc.read_warc(spark, location, "record_id", "record_type", "refers_to", "payload_digest", "payload_length", "payload")
+    # The digest of a stored payload is taken anew, that of a revisit comes from its header.
+    return found.select(
+        F.substring_index("record_id", ":", -1).cast("long").alias("page_id"), F.col("payload_length").alias("payload_bytes"),
+        F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"), "record_type",
+        F.substring_index("refers_to", ":", -1).cast("long").alias("refers_to"))

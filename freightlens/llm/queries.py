@@ -106,7 +106,7 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     warc.write_warc(warc.with_revisits(pages).select(
         F.concat(F.lit(prefix), "number").alias("record_id"), "record_type", "target_uri",
         F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("recorded_at"),
-        F.concat(F.lit(prefix), "refers_to").alias("refers_to"), "payload_digest", "payload"), location)
+        F.concat(F.lit(prefix), "refers_to").alias("refers_to"), "payload_digest", "payload"), location, compression="gzip")
     found = warc.read_warc(spark, location, "record_id", "record_type", "refers_to", "payload_digest", "payload_length", "payload")
     # The digest of a stored payload is taken anew, that of a revisit comes from its header.
     return found.select(

@@ -44,7 +44,7 @@ SCHEMA = ("record_id string, record_type string, target_uri string, recorded_at
           "payload_digest string, content_length long, payload_length long, payload binary")
 LEAST_SHARED = 1000
 FILE_BYTES = 1 << 30
-PARTITION_BYTES = 128 << 20
+PARTITION_BYTES = 32 << 20
 #: Names the files of all finished jobs, one per line.
 LISTING = "_committed"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"

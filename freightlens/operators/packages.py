@@ -3,8 +3,8 @@
 Each roll-up is one ``groupBy("tracking_id")`` with partial aggregation on
 the map side, so a package's lines cross the network once and a hot key
 (for example the null tracking_id) is reduced per task before the shuffle.
-First-line and costliest-fee choices use ``min_by``/``max_by`` rather than a
-sort or a window.  A null tracking_id forms one group, as in SQL.
+First-line and costliest-fee choices use ``min_by`` rather than a sort or a
+window; ``line_seq`` may be of any type that sorts like the lines.  A null tracking_id forms one group, as in SQL.
 """
 
 from pyspark.sql import DataFrame
@@ -37,16 +37,16 @@ def _first_line_columns():
 
 
 def _fee_order():
-    """Ordering of ACC lines: largest amount (null as 0) first, then earliest line."""
+    """Ascending order of ACC lines: largest amount (null as 0) first, then earliest line."""
     amount = F.coalesce(F.col("net_amount"), F.lit(0).cast("decimal(18,2)"))
     return F.when(F.col("charge_class") == rules.ACCESSORIAL,
-                  F.struct(amount.alias("a"), (-F.col("line_seq")).alias("s")))
+                  F.struct((-amount).alias("a"), F.col("line_seq").alias("s")))
 
 
 def _costliest_fee():
     """Struct (desc, amount) of the costliest ACC line; null when there is none."""
     amount = F.coalesce(F.col("net_amount"), F.lit(0).cast("decimal(18,2)"))
-    return F.max_by(F.struct(F.col("charge_desc").alias("desc"), amount.alias("amount")), _fee_order())
+    return F.min_by(F.struct(F.col("charge_desc").alias("desc"), amount.alias("amount")), _fee_order())
 
 
 def _class_sum(code: str):

@@ -28,6 +28,8 @@ from freightlens.operators.shipments import (
 )
 from freightlens.operators.packages import as_billed_packages
 from freightlens.plans.store import OutputStore
+from freightlens.sources.carrier_files import read_carrier_files
+from freightlens.sources.csv import publish_csv, read_csv, write_csv
 from freightlens.sources.tables import (
     CHARGE_LINE_SCHEMA,
     read_charge_lines,
@@ -61,6 +63,14 @@ def shipments_job(spark: SparkSession, lines_path: str, output_root: str, run_id
     return store.read("shipments")
 
 
+def carrier_files_job(spark: SparkSession, files: str, output: str) -> DataFrame:
+    """The carrier's CSV invoice files to the validated shipment table as headed
+    CSV, read back with its declared types."""
+    ships = shipments_from_valid_lines(valid_zone_lines(clean_charge_lines(read_carrier_files(spark, files))))
+    write_csv(ships, output)
+    return read_csv(spark, output, ships.schema)
+
+
 VALIDATED_REPORTS = ("invoice_kpis", "zone_summary", "accessorial_summary", "state_summary",
                      "daily_volume", "region_summary")
 
@@ -83,6 +93,22 @@ def validated_reports_job(spark: SparkSession, lines_path: str, output_root: str
     return reports.invoice_kpis_long(store.read("invoice_kpis"))
 
 
+def reports_csv_job(ships: DataFrame, raw: DataFrame, folder: str) -> None:
+    """Publish the six spend reports as one headed CSV file each, for spreadsheets and dashboards."""
+    publish_csv({
+        "invoice_kpis": reports.invoice_kpis_long(reports.invoice_kpis(ships)),
+        "zone_summary": reports.zone_summary(ships),
+        "accessorial_summary": fees.accessorial_summary(raw),
+        "state_summary": reports.state_summary(ships),
+        "weekly_volume": reports.daily_volume(ships),
+        "region_summary": reports.region_summary(ships),
+    }, folder)
+
+
+REPORT_FILES = ("invoice_kpis", "zone_summary", "accessorial_summary", "state_summary", "weekly_volume",
+                "region_summary")
+
+
 AS_BILLED_VIEWS = ("v_billable", "v_shipment_flat", "v_shipment_enriched")
 
 

@@ -162,6 +162,14 @@ def spend_reports_validated(spark: SparkSession, d: str) -> DataFrame:
     return jobs.validated_reports_job(spark, path, root)
 
 
+def spend_reports_csv(spark: SparkSession, d: str) -> DataFrame:
+    """Publish the six reports as CSV files and return their cells as read back."""
+    root = _work(spark, "reports_csv", d)
+    ships = jobs.shipments_job(spark, table_path(d, "charge_lines"), root)
+    jobs.reports_csv_job(ships, _raw(spark, d), f"{root}/reports")
+    return csv_io.read_cells(spark, f"{root}/reports", jobs.REPORT_FILES)
+
+
 def spend_reports_as_billed(spark: SparkSession, d: str) -> DataFrame:
     return jobs.as_billed_reports_job(spark, table_path(d, "charge_lines"), table_path(d, "origin_scenario"),
                                       _work(spark, "reports_as_billed", d))

@@ -8,44 +8,49 @@ instead of several distinct counts over the raw lines.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightlens import rules
 from freightlens.functions.measures import money
 from freightlens.operators.lines import in_valid_zone, is_billable
+from freightlens.operators.packages import CLASS_COLUMNS
 
 
-def load_audit(clean: DataFrame) -> DataFrame:
-    """One row: lines and packages read, billable lines, packages touching an
-    invalid zone, packages kept and the kept money by class."""
-    c = F.col
+AUDIT_SCHEMA = ("lines_loaded bigint, packages_loaded bigint, billable_lines bigint, packages_with_invalid_zone bigint, "
+                "packages_kept bigint, total_freight decimal(18,2), total_fuel decimal(18,2), "
+                "total_accessorial decimal(18,2), total_invoice decimal(18,2)")
+
+
+def line_flags() -> dict:
+    """Per-package aggregates over typed lines that the audit figures are made of."""
     billable = is_billable()
-    kept = billable & in_valid_zone()
-    zero = F.lit(0).cast("decimal(18,2)")
+    return {"lines": F.count(F.lit(1)), "billable": F.count_if(billable),
+            "touches_invalid": F.max(billable & ~in_valid_zone()), "kept": F.max(billable & in_valid_zone())}
 
-    def kept_sum(code):
-        return F.sum(F.when(kept & (c("charge_class") == code), c("net_amount")))
-
-    per_package = clean.groupBy("tracking_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(billable).alias("billable"),
-        F.max(billable & ~in_valid_zone()).alias("touches_invalid"),
-        F.max(kept).alias("kept"),
-        kept_sum(rules.FREIGHT).alias("frt"),
-        kept_sum(rules.FUEL).alias("fsc"),
-        kept_sum(rules.ACCESSORIAL).alias("acc"),
-    )
+
+def audit_figures() -> list:
+    """The audit figures as aggregates over one row per package, with its ``line_flags`` and class totals."""
+    c = F.col
     has_id = c("tracking_id").isNotNull()
-    totals = per_package.agg(
+    zero = F.lit(0).cast("decimal(18,2)")
+    freight, fuel, fees = [F.coalesce(F.sum(F.when(c("kept"), c(x))), zero)
+                           for x in ("freight_charge", "fuel_surcharge", "accessorial_total")]
+    return [
         F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines_loaded"),
         F.count_if(has_id).alias("packages_loaded"),
         F.coalesce(F.sum("billable"), F.lit(0)).cast("bigint").alias("billable_lines"),
         F.count_if(has_id & c("touches_invalid")).alias("packages_with_invalid_zone"),
         F.count_if(c("kept")).alias("packages_kept"),
-        money(F.coalesce(F.sum("frt"), zero)).alias("total_freight"),
-        money(F.coalesce(F.sum("fsc"), zero)).alias("total_fuel"),
-        money(F.coalesce(F.sum("acc"), zero)).alias("total_accessorial"),
-    )
-    return totals.withColumn(
-        "total_invoice", money(c("total_freight") + c("total_fuel") + c("total_accessorial")))
+        money(freight).alias("total_freight"), money(fuel).alias("total_fuel"),
+        money(fees).alias("total_accessorial"), money(freight + fuel + fees).alias("total_invoice"),
+    ]
+
+
+def load_audit(clean: DataFrame) -> DataFrame:
+    """One row: lines and packages read, billable lines, packages touching an
+    invalid zone, packages kept and the kept money by class."""
+    kept = is_billable() & in_valid_zone()
+    sums = {name: F.sum(F.when(kept & (F.col("charge_class") == code), F.col("net_amount")))
+            for code, name in CLASS_COLUMNS}
+    per_package = clean.groupBy("tracking_id").agg(*[x.alias(n) for n, x in (line_flags() | sums).items()])
+    return per_package.agg(*audit_figures())
 
 
 def special_zone_exclusions(clean: DataFrame) -> DataFrame:

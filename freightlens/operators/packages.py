@@ -18,7 +18,7 @@ PACKAGE_ATTRIBUTES = (
     "receiver_state", "receiver_city", "receiver_postal", "receiver_country",
 )
 
-_CLASS_COLUMNS = (
+CLASS_COLUMNS = (
     (rules.FREIGHT, "freight_charge"),
     (rules.FUEL, "fuel_surcharge"),
     (rules.ACCESSORIAL, "accessorial_total"),
@@ -64,12 +64,12 @@ def package_charges(valid_lines: DataFrame, extras: dict = None) -> DataFrame:
     extras = extras or {}
     agg = valid_lines.groupBy("tracking_id").agg(
         *_first_line_columns(),
-        *[_class_sum(code).alias(name) for code, name in _CLASS_COLUMNS],
+        *[_class_sum(code).alias(name) for code, name in CLASS_COLUMNS],
         _costliest_fee().alias("fee"),
         *[col.alias(name) for name, col in extras.items()],
     )
     zero = F.lit(0).cast("decimal(18,2)")
-    freight, fuel, acc = [money(F.coalesce(F.col(n), zero)) for _, n in _CLASS_COLUMNS]
+    freight, fuel, acc = [money(F.coalesce(F.col(n), zero)) for _, n in CLASS_COLUMNS]
     return agg.select(
         "tracking_id",
         *PACKAGE_ATTRIBUTES,
@@ -128,7 +128,7 @@ def _pivot_sum(code: str):
 def pivot_charges(billable: DataFrame) -> DataFrame:
     """As-billed class columns and total (null amounts skipped) per package."""
     return billable.groupBy("tracking_id").agg(
-        *[money(_pivot_sum(code)).alias(name) for code, name in _CLASS_COLUMNS],
+        *[money(_pivot_sum(code)).alias(name) for code, name in CLASS_COLUMNS],
         money(F.sum("net_amount")).alias("total_charge"),
     )
 
@@ -151,7 +151,7 @@ def as_billed_packages(billable: DataFrame) -> DataFrame:
         F.min("receiver_state").alias("state"),
         F.min("receiver_city").alias("city"),
         F.min("receiver_postal").alias("zip"),
-        *[money(_pivot_sum(code)).alias(name) for code, name in _CLASS_COLUMNS],
+        *[money(_pivot_sum(code)).alias(name) for code, name in CLASS_COLUMNS],
         money(F.sum("net_amount")).alias("total_charge"),
         _costliest_fee().alias("fee"),
     )

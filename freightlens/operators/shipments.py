@@ -1,11 +1,12 @@
 """Shipment tables of the two rule profiles, with their derived measures."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from freightlens import rules
 from freightlens.functions import measures as m
-from freightlens.operators.lines import billable_lines, clean_charge_lines, valid_zone_lines
+from freightlens.operators.audits import audit_figures
+from freightlens.operators.lines import billable_lines, clean_charge_lines, in_valid_zone, is_billable, valid_zone_lines
 from freightlens.operators.packages import as_billed_packages, package_charges
 
 VALIDATED_COLUMNS = (
@@ -58,6 +59,24 @@ def shipments_validated(raw: DataFrame) -> DataFrame:
     return shipments_from_valid_lines(valid_zone_lines(clean_charge_lines(raw)))
 
 
+def audited_shipments(clean: DataFrame) -> tuple[DataFrame, Observation]:
+    """The validated shipments of all typed lines, and the load audit as figures
+    that are gathered while the shipments are written.
+
+    Lines that the shipments leave out stay in the roll-up for the audit's
+    counts, without the place, class and amount that would let them add to a package.
+    """
+    kept = is_billable() & in_valid_zone()
+    hidden = {c: F.when(F.col("_kept"), F.col(c)) for c in ("line_seq", "charge_class", "net_amount")}
+    flags = {"billable": is_billable(), "valid": in_valid_zone(), "_kept": kept}
+    lines = clean.select("*", *[x.alias(n) for n, x in flags.items()]).withColumns(hidden)
+    counts = {"lines": F.count(F.lit(1)), "billable": F.count_if("billable"),
+              "touches_invalid": F.max(F.col("billable") & ~F.col("valid")), "kept": F.max("_kept")}
+    figures = Observation()
+    packages = package_charges(lines, counts).observe(figures, *audit_figures())
+    return enrich_validated(packages.where("kept").drop(*counts)), figures
+
+
 def as_billed_lines(raw: DataFrame) -> DataFrame:
     """Typed billable lines by the as-billed rules: null money stays null, postal uncut."""
     return billable_lines(clean_charge_lines(raw, amount_default=None, cut_postal=False))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from freightlens.operators import billed_reports as billed
 from freightlens.operators import fees, reports
-from freightlens.operators.audits import load_audit
+from freightlens.operators.audits import AUDIT_SCHEMA, load_audit
 from freightlens.operators.lines import (
     clean_charge_lines,
     dedupe_lines,
@@ -23,6 +23,7 @@ from freightlens.operators.scenario import origin_switch_impact
 from freightlens.operators.shipments import (
     VALIDATED_COLUMNS,
     as_billed_lines,
+    audited_shipments,
     enrich_as_billed,
     shipments_from_valid_lines,
 )
@@ -54,12 +55,14 @@ def read_checked_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def shipments_job(spark: SparkSession, lines_path: str, output_root: str, run_id: str = "") -> DataFrame:
     """Raw charge lines to the validated shipment table, with the load audit as
-    a side output.  Returns the committed shipment table."""
-    raw = read_checked_lines(spark, lines_path)
-    clean = clean_charge_lines(raw)
+    a side output of the same pass.  Returns the committed shipment table."""
+    clean = clean_charge_lines(read_checked_lines(spark, lines_path))
     store = OutputStore(spark, output_root)
-    store.write(shipments_from_valid_lines(valid_zone_lines(clean)), "shipments", run_id)
-    store.write(load_audit(clean), "load_audit", run_id)
+    ships, figures = audited_shipments(clean)
+    store.write(ships, "shipments", run_id)
+    # Spark drops the figures of a plan that it finds empty.
+    audit = spark.createDataFrame([figures.get], AUDIT_SCHEMA) if figures.get else load_audit(clean)
+    store.write(audit, "load_audit", run_id)
     return store.read("shipments")
 
 

@@ -191,3 +191,24 @@ def test_shipments_as_of_a_cutoff(spark, tiny):
     assert queries.shipments_as_of(spark, tiny, datetime(2000, 1, 1)).isEmpty()
     late = queries.shipments_as_of(spark, tiny, datetime(2100, 1, 1))
     assert rows(late) == rows(shipments_validated(load_tables(spark, tiny, "charge_lines")))
+
+
+def test_shipments_and_audit_come_from_one_pass(spark, tiny):
+    from freightlens.operators.audits import load_audit
+    from freightlens.operators.lines import clean_charge_lines
+    from freightlens.operators.shipments import audited_shipments
+    from tests.test_plans import plan_text
+    clean = clean_charge_lines(load_tables(spark, tiny, "charge_lines"))
+    plan = plan_text(audited_shipments(clean)[0])
+    assert plan.count("FileScan parquet") == 1 and plan.count("Exchange") == 1
+    root = fresh()
+    ships = jobs.shipments_job(spark, table_path(tiny, "charge_lines"), root)
+    assert rows(ships) == rows(shipments_validated(load_tables(spark, tiny, "charge_lines")))
+    assert rows(OutputStore(spark, root).read("load_audit")) == rows(load_audit(clean))
+
+
+def test_shipments_and_audit_of_no_lines(spark, tiny):
+    path, root = fresh() + "/none.parquet", fresh()
+    spark.read.parquet(table_path(tiny, "charge_lines")).where("line_seq < 0").write.parquet(path)
+    assert jobs.shipments_job(spark, path, root).isEmpty()
+    assert rows(OutputStore(spark, root).read("load_audit")) == [(0, 0, 0, 0, 0, D("0.00"), D("0.00"), D("0.00"), D("0.00"))]

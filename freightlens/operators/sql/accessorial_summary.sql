@@ -1,5 +1,4 @@
 -- accessorial_summary: reference statement of the query's result, for tests.
-WITH raw AS (SELECT line_seq, CASE WHEN invoice_number IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE invoice_number END AS invoice_number, CASE WHEN account_number IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE account_number END AS account_number, CASE WHEN tracking_id IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE tracking_id END AS tracking_id, CASE WHEN charge_class IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE charge_class END AS charge_class, CASE WHEN charge_desc IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE charge_desc END AS charge_desc, CASE WHEN net_amount IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE net_amount END AS net_amount, CASE WHEN txn_date IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE txn_date END AS txn_date, CASE WHEN delivery_date IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE delivery_date END AS delivery_date, CASE WHEN zone IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE zone END AS zone, CASE WHEN billed_weight IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE billed_weight END AS billed_weight, CASE WHEN weight_uom IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE weight_uom END AS weight_uom, CASE WHEN receiver_state IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE receiver_state END AS receiver_state, CASE WHEN receiver_city IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE receiver_city END AS receiver_city, CASE WHEN receiver_postal IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE receiver_postal END AS receiver_postal, CASE WHEN receiver_country IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE receiver_country END AS receiver_country, loaded_at FROM charge_lines),
-fee AS (SELECT tracking_id, charge_desc, TRY_CAST(NULLIF(regexp_extract(net_amount, '^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))\s*$', 1), '') AS DECIMAL(18,2)) AS amount FROM raw WHERE charge_class = 'ACC'),
+WITH fee AS (SELECT tracking_id, charge_desc, TRY_CAST(NULLIF(regexp_extract(net_amount, '^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))\s*$', 1), '') AS DECIMAL(18,2)) AS amount FROM raw WHERE charge_class = 'ACC'),
 f AS (SELECT charge_desc, COUNT(tracking_id) AS occurrences, COALESCE(SUM(amount), 0) AS raw_total, (CASE WHEN (COUNT(amount)) IS NULL OR (SUM(amount)) IS NULL OR (COUNT(amount)) = 0 THEN NULL ELSE CAST((sign(CAST((SUM(amount)) * 10000 AS HUGEINT)) * sign(CAST((COUNT(amount)) * 10000 AS HUGEINT)) * ((2 * abs(CAST((SUM(amount)) * 10000 AS HUGEINT)) * 100 + abs(CAST((COUNT(amount)) * 10000 AS HUGEINT))) // (2 * abs(CAST((COUNT(amount)) * 10000 AS HUGEINT))))) AS DECIMAL(18,0)) * CAST('0.01' AS DECIMAL(3,2)) END) AS avg_cost FROM fee WHERE charge_desc IS NOT NULL GROUP BY charge_desc)
 SELECT charge_desc, occurrences, CAST(raw_total AS DECIMAL(18,2)) AS total_cost, avg_cost, (CASE WHEN ((SELECT SUM(raw_total) FROM f)) IS NULL OR (100 * (raw_total)) IS NULL OR ((SELECT SUM(raw_total) FROM f)) = 0 THEN NULL ELSE CAST((sign(CAST((100 * (raw_total)) * 10000 AS HUGEINT)) * sign(CAST(((SELECT SUM(raw_total) FROM f)) * 10000 AS HUGEINT)) * ((2 * abs(CAST((100 * (raw_total)) * 10000 AS HUGEINT)) * 10 + abs(CAST(((SELECT SUM(raw_total) FROM f)) * 10000 AS HUGEINT))) // (2 * abs(CAST(((SELECT SUM(raw_total) FROM f)) * 10000 AS HUGEINT))))) AS DECIMAL(18,0)) * CAST('0.1' AS DECIMAL(2,1)) END) AS pct_of_acc_total FROM f ORDER BY raw_total DESC, charge_desc

@@ -1,7 +1,4 @@
 -- account_spend: reference statement of the query's result, for tests.
-WITH raw AS (SELECT line_seq, CASE WHEN invoice_number IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE invoice_number END AS invoice_number, CASE WHEN account_number IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE account_number END AS account_number, CASE WHEN tracking_id IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE tracking_id END AS tracking_id, CASE WHEN charge_class IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE charge_class END AS charge_class, CASE WHEN charge_desc IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE charge_desc END AS charge_desc, CASE WHEN net_amount IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE net_amount END AS net_amount, CASE WHEN txn_date IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE txn_date END AS txn_date, CASE WHEN delivery_date IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE delivery_date END AS delivery_date, CASE WHEN zone IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE zone END AS zone, CASE WHEN billed_weight IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE billed_weight END AS billed_weight, CASE WHEN weight_uom IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE weight_uom END AS weight_uom, CASE WHEN receiver_state IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE receiver_state END AS receiver_state, CASE WHEN receiver_city IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE receiver_city END AS receiver_city, CASE WHEN receiver_postal IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE receiver_postal END AS receiver_postal, CASE WHEN receiver_country IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE receiver_country END AS receiver_country, loaded_at FROM charge_lines),
-clean AS (SELECT line_seq, invoice_number, account_number, tracking_id, charge_class, charge_desc, COALESCE(TRY_CAST(NULLIF(regexp_extract(net_amount, '^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))\s*$', 1), '') AS DECIMAL(18,2)), 0) AS net_amount, TRY_CAST(NULLIF(regexp_extract(net_amount, '^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))\s*$', 1), '') AS DECIMAL(18,2)) AS amount_or_null, CASE WHEN regexp_matches(txn_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$') THEN TRY_CAST(txn_date AS TIMESTAMP) WHEN txn_date LIKE '%/%' THEN try_strptime(txn_date, '%m/%d/%Y') END AS txn_date, CASE WHEN regexp_matches(delivery_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$') THEN TRY_CAST(delivery_date AS TIMESTAMP) WHEN delivery_date LIKE '%/%' THEN try_strptime(delivery_date, '%m/%d/%Y') END AS delivery_date, CASE WHEN regexp_extract(zone, '^\s*([+-]?[0-9]+)(?:\.0*)?\s*$', 1) <> '' THEN TRY_CAST(TRY_CAST(regexp_extract(zone, '^\s*([+-]?[0-9]+)(?:\.0*)?\s*$', 1) AS DECIMAL(38,0)) AS INTEGER) WHEN regexp_matches(zone, '^\s*[+-]?\.0+\s*$') THEN 0 END AS zone, TRY_CAST(NULLIF(regexp_extract(billed_weight, '^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))\s*$', 1), '') AS DECIMAL(12,3)) AS billed_weight, weight_uom, receiver_state, receiver_city, substr(receiver_postal, 1, 5) AS receiver_postal, receiver_postal AS postal_full, receiver_country, loaded_at FROM raw),
-valid AS (SELECT * FROM clean WHERE charge_class IN ('FRT','FSC','ACC') AND zone BETWEEN 1 AND 8)
 SELECT v.account_number, a.account_name, COUNT(*) AS lines, COUNT(DISTINCT tracking_id) AS packages,
  CAST(COALESCE(SUM(net_amount) FILTER (WHERE charge_class = 'FRT'), 0) AS DECIMAL(18,2)) AS freight,
  CAST(COALESCE(SUM(net_amount) FILTER (WHERE charge_class = 'FSC'), 0) AS DECIMAL(18,2)) AS fuel,

@@ -1,81 +1,37 @@
 """Keep the validated shipment table current as invoice files load.
 
-The package roll-up is mergeable: first-line attributes are a ``min_by`` on
-``line_seq``, class totals are sums and the primary fee is a ``max_by``.  The
-job therefore keeps a package *state* table holding those partial results
-with their ordering keys, folds each new batch of lines into it, and derives
-the shipment table from the state.  Each batch is one union + aggregation
-over the state and the batch (no re-read of old lines), written as a new
-committed version together with the batch's progress mark, so:
-
-* a late fee or correction updates its package's row, never duplicates it;
-* re-running a committed batch is skipped, and re-running an uncommitted one
-  recomputes the same version from the last committed state (idempotent);
-* every batch's write cuts the lineage of the previous ones.
+The table holds each package's shipment columns together with the state they
+come from (see ``operators.package_state``), dealt into buckets by tracking id.
+A batch of new lines is rolled up on its own and merged into the buckets that
+it touches; the others stay as they are.  New buckets are written aside and
+become part of the table with one commit, which lists the current folder of
+every bucket and the latest load, so:
+
+* after each batch the table holds the shipments of all lines loaded so far;
+* a late fee or correction replaces its package's row, never adds one;
+* a committed batch is skipped when it is run again, and a stopped one starts
+  from the last committed table.
+
+Folders that are no longer listed stay for readers that still use them.
 """
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens import rules
 from freightlens.operators.lines import clean_charge_lines, valid_zone_lines
-from freightlens.operators.packages import PACKAGE_ATTRIBUTES
-from freightlens.operators.shipments import enrich_validated
+from freightlens.operators.package_state import merge_states, package_states, shipments_from_states
+from freightlens.operators.shipments import VALIDATED_COLUMNS
 from freightlens.plans.store import OutputStore
+from freightlens.session import checkpoint_root
 
-STATE = "package_state"
-SHIPMENTS = "shipments"
+TABLE = "shipment_buckets"
 MARK_FORMAT = "%Y-%m-%dT%H:%M:%S.%f"
-DECIMAL_ZERO = "0.00"
-
-
-def batch_state(valid: DataFrame) -> DataFrame:
-    """Partial package state of one batch of typed valid-zone lines."""
-    c = F.col
-    cls = c("charge_class")
-    amount = F.coalesce(c("net_amount"), F.lit(0).cast("decimal(18,2)"))
-    fee_order = F.when(cls == rules.ACCESSORIAL, F.struct(amount.alias("a"), (-c("line_seq")).alias("s")))
-    return valid.groupBy("tracking_id").agg(
-        F.min_by(F.struct(*PACKAGE_ATTRIBUTES), c("line_seq")).alias("first"),
-        F.min("line_seq").alias("first_seq"),
-        F.sum(F.when(cls == rules.FREIGHT, c("net_amount"))).cast("decimal(18,2)").alias("frt"),
-        F.sum(F.when(cls == rules.FUEL, c("net_amount"))).cast("decimal(18,2)").alias("fsc"),
-        F.sum(F.when(cls == rules.ACCESSORIAL, c("net_amount"))).cast("decimal(18,2)").alias("acc"),
-        F.max_by(c("charge_desc"), fee_order).alias("fee_desc"),
-        F.max(fee_order).alias("fee_order"),
-    )
-
-
-def merge_states(state: DataFrame) -> DataFrame:
-    """Fold several partial states (already unioned) into one row per package."""
-    c = F.col
-    return state.groupBy("tracking_id").agg(
-        F.min_by("first", "first_seq").alias("first"),
-        F.min("first_seq").alias("first_seq"),
-        F.sum("frt").cast("decimal(18,2)").alias("frt"),
-        F.sum("fsc").cast("decimal(18,2)").alias("fsc"),
-        F.sum("acc").cast("decimal(18,2)").alias("acc"),
-        F.max_by("fee_desc", "fee_order").alias("fee_desc"),
-        F.max(c("fee_order")).alias("fee_order"),
-    )
-
-
-def shipments_from_state(state: DataFrame) -> DataFrame:
-    """The validated shipment table described by a package state."""
-    c = F.col
-    zero = F.lit(0).cast("decimal(18,2)")
-    frt, fsc, acc = [F.coalesce(c(x), zero) for x in ("frt", "fsc", "acc")]
-    packages = state.select(
-        "tracking_id",
-        *[c(f"first.{a}").alias(a) for a in PACKAGE_ATTRIBUTES],
-        frt.alias("freight_charge"), fsc.alias("fuel_surcharge"), acc.alias("accessorial_total"),
-        F.when(c("fee_order").isNull(), F.lit(rules.NO_FEE_LABEL)).otherwise(c("fee_desc"))
-         .alias("primary_accessorial"),
-        (frt + fsc + acc).cast("decimal(18,2)").alias("total_charge"),
-    )
-    return enrich_validated(packages)
+#: Buckets of a new table; one task merges a bucket, so choose more for tables beyond some hundred million packages.
+BUCKETS = 64
+LISTING = "bucket int, buckets int, folder string"
 
 
 def load_marks(raw: DataFrame, batches: int) -> list:
@@ -97,32 +53,61 @@ def _ntz(value):
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+def _listing(store: OutputStore) -> dict:
+    """The current folder of each bucket that has packages, and the table's number of buckets under None."""
+    if store.latest_path(TABLE) is None:
+        return {None: BUCKETS}
+    rows = store.read(TABLE, schema=LISTING).collect()
+    return {None: rows[0]["buckets"]} | {r["bucket"]: r["folder"] for r in rows if r["folder"]}
+
+
+def _states(lines: DataFrame) -> DataFrame:
+    return package_states(valid_zone_lines(clean_charge_lines(lines)))
+
+
 def merge_batch(spark: SparkSession, raw: DataFrame, store: OutputStore, upper) -> None:
-    """Fold the lines loaded after the last committed mark and up to ``upper`` into the package state."""
+    """Bring the lines loaded after the last committed load and up to ``upper`` into the table."""
     mark = upper.strftime(MARK_FORMAT)
-    last = store.latest_mark(STATE)
+    last = store.latest_mark(TABLE)
     if last is not None and last >= mark:
         return
     window = F.col("loaded_at") <= _ntz(upper)
     if last is not None:
         window = window & (F.col("loaded_at") > _ntz(datetime.strptime(last, MARK_FORMAT)))
-    batch = batch_state(valid_zone_lines(clean_charge_lines(raw.where(window))))
-    if store.latest_path(STATE) is None:
-        merged = batch
-    else:
-        merged = merge_states(store.read(STATE).unionByName(batch))
-    store.write(merged, STATE, mark=mark)
+    listing = _listing(store)
+    buckets = listing.pop(None)
+    checkpoint_root(spark)
+    batch = _states(raw.where(window)).withColumn(
+        "bucket", F.pmod(F.xxhash64("tracking_id"), F.lit(buckets)).cast("int")).checkpoint()
+    touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
+    if touched:
+        folder = f"{store.root}/{TABLE}/data-{uuid.uuid4().hex}"
+        old = [listing[b] for b in touched if b in listing]
+        if old:
+            held = spark.read.schema(batch.drop("bucket").schema).parquet(*old)
+            batch = held.withColumn("bucket", F.pmod(F.xxhash64("tracking_id"), F.lit(buckets)).cast("int")) \
+                .select(*batch.columns).union(batch)
+        merged = shipments_from_states(merge_states(batch.repartition(len(touched), "bucket"), "bucket"))
+        merged.write.partitionBy("bucket").parquet(folder)
+        listing |= {b: f"{folder}/bucket={b}" for b in touched}
+    rows = [(b, buckets, listing[b]) for b in sorted(listing)] or [(0, buckets, None)]
+    store.write(spark.createDataFrame(rows, LISTING).coalesce(1), TABLE, mark=mark)
+
+
+def read_shipments(spark: SparkSession, output_root: str) -> DataFrame:
+    """The shipment table as of its last committed load."""
+    folders = [folder for bucket, folder in _listing(OutputStore(spark, output_root)).items() if bucket is not None]
+    if not folders:
+        raise FileNotFoundError(f"no shipments under {output_root}")
+    return spark.read.parquet(*folders).select(*VALIDATED_COLUMNS)
 
 
 def incremental_merge(spark: SparkSession, raw: DataFrame, output_root: str, batches: int = 4) -> DataFrame:
-    """Feed new lines in ascending ``loaded_at`` batches, then commit and return the
-    shipment table, equal to the validated shipments over all lines loaded so far."""
+    """Feed new lines in ascending ``loaded_at`` batches and return the shipment
+    table, equal to the validated shipments over all lines loaded so far."""
     store = OutputStore(spark, output_root)
     for upper in load_marks(raw, batches):
         merge_batch(spark, raw, store, upper)
-    mark = store.latest_mark(STATE)
-    if mark is None:
-        return shipments_from_state(batch_state(valid_zone_lines(clean_charge_lines(raw))))
-    if store.latest_mark(SHIPMENTS) != mark:
-        store.write(shipments_from_state(store.read(STATE)), SHIPMENTS, mark=mark)
-    return store.read(SHIPMENTS)
+    if len(_listing(store)) == 1:
+        return shipments_from_states(_states(raw.limit(0))).select(*VALIDATED_COLUMNS)
+    return read_shipments(spark, output_root)

@@ -10,6 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightlens import rules
 from freightlens.operators import billed_reports as billed
 from freightlens.operators import fees, reports
 from freightlens.operators.audits import AUDIT_SCHEMA, load_audit
@@ -19,7 +20,8 @@ from freightlens.operators.lines import (
     split_quarantine,
     valid_zone_lines,
 )
-from freightlens.operators.scenario import origin_switch_impact
+from freightlens.operators.package_state import shipment_versions
+from freightlens.operators.scenario import origin_switch_impact, scenario_from_history
 from freightlens.operators.shipments import (
     VALIDATED_COLUMNS,
     as_billed_lines,
@@ -27,7 +29,7 @@ from freightlens.operators.shipments import (
     enrich_as_billed,
     shipments_from_valid_lines,
 )
-from freightlens.operators.packages import as_billed_packages
+from freightlens.operators.packages import as_billed_packages, first_of, first_of_class
 from freightlens.plans.store import OutputStore
 from freightlens.sources.carrier_files import read_carrier_files
 from freightlens.sources.csv import publish_csv, read_csv, write_csv
@@ -66,6 +68,24 @@ def shipments_job(spark: SparkSession, lines_path: str, output_root: str, run_id
     return store.read("shipments")
 
 
+def history_job(spark: SparkSession, lines_path: str, output_root: str, run_id: str = "") -> DataFrame:
+    """Write all versions of the validated shipments.  Returns the committed history."""
+    store = OutputStore(spark, output_root)
+    valid = valid_zone_lines(clean_charge_lines(read_checked_lines(spark, lines_path)))
+    store.write(shipment_versions(valid), "shipment_history", run_id)
+    return store.read("shipment_history")
+
+
+def scenario_job(spark: SparkSession, lines_path: str, accounts_path: str, output_root: str, run_id: str = "") -> DataFrame:
+    """Write the warehouse-switch scenario judged by past packages.  Returns the committed table."""
+    store = OutputStore(spark, output_root)
+    valid = valid_zone_lines(clean_charge_lines(read_checked_lines(spark, lines_path)))
+    ships = shipments_from_valid_lines(valid, {"account_number": first_of("account_number"),
+                                               "service": first_of_class("charge_desc", rules.FREIGHT)})
+    store.write(scenario_from_history(ships, read_table(spark, accounts_path, "shipper_accounts")), "origin_scenario", run_id)
+    return store.read("origin_scenario")
+
+
 def carrier_files_job(spark: SparkSession, files: str, output: str) -> DataFrame:
     """The carrier's CSV invoice files to the validated shipment table as headed
     CSV, read back with its declared types."""

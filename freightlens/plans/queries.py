@@ -134,6 +134,11 @@ def shipments_as_of(spark: SparkSession, d: str, cutoff: datetime = None) -> Dat
     return sh.shipments_validated(raw.where(F.col("loaded_at") <= cutoff))
 
 
+def shipment_history(spark: SparkSession, d: str) -> DataFrame:
+    """Write every version of each shipment with the time it was valid, and return them."""
+    return jobs.history_job(spark, table_path(d, "charge_lines"), _work(spark, "shipment_history", d))
+
+
 def shipments_csv_round_trip(spark: SparkSession, d: str) -> DataFrame:
     path = _work(spark, "shipments_csv", d)
     ships = _ships(spark, d)
@@ -391,6 +396,12 @@ def origin_switch_impact(spark: SparkSession, d: str) -> DataFrame:
     return scenario.origin_switch_impact(load_tables(spark, d, "origin_scenario"))
 
 
+def origin_scenario_from_history(spark: SparkSession, d: str) -> DataFrame:
+    """Write the warehouse-switch scenario as past packages suggest it, and return it."""
+    return jobs.scenario_job(spark, table_path(d, "charge_lines"), table_path(d, "shipper_accounts"),
+                             _work(spark, "scenario_from_history", d))
+
+
 def origin_switch_by_region(spark: SparkSession, d: str) -> DataFrame:
     return scenario.origin_switch_by_region(load_tables(spark, d, "origin_scenario"), _ships(spark, d))
 

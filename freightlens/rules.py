@@ -43,6 +43,10 @@ AS_BILLED_DEFAULT_REGION = "West"
 # Label of a package without extra fees in the primary fee column.
 NO_FEE_LABEL = "None"
 
+# The warehouse that ships now and the one it is compared with, by state.
+CURRENT_ORIGIN = "NJ"
+CANDIDATE_ORIGIN = "TX"
+
 # Warehouse-switch recommendations (em dash).
 SAVINGS_LABEL = "Savings — Use TX"
 INCREASE_LABEL = "Cost Increase — Keep NJ"

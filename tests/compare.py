@@ -4,7 +4,7 @@ import decimal
 
 import duckdb
 
-TABLES = ("charge_lines", "invoices", "origin_scenario", "shipper_accounts")
+TABLES = ("charge_lines", "invoices", "invoice_payments", "origin_scenario", "shipper_accounts")
 
 
 def duckdb_rows(tables_dir: str, sql: str):

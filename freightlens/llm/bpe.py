@@ -29,7 +29,7 @@ UNIT = regex.compile(rf" (?=[^{_SPACE}])")
 WIDE_SPACE = re.compile(rf" (?:[{_SPACE}]|\Z)")
 
 #: Units remembered per Python worker; the memory starts afresh when it is full.
-REMEMBERED = 100_000
+REMEMBERED = 250_000
 
 
 def byte_of_character():
@@ -213,3 +213,20 @@ def with_decoded_text(docs: DataFrame, tokenizer: str, ids: str = "ids", into: s
         return rows.map(lambda r: codec.decode([] if r is None else r.tolist()))
 
     return docs.withColumn(into, decode(docs[ids]))
+
+
+def with_round_trip(docs: DataFrame, tokenizer: str, text: str = "text", into: str = "tokens") -> DataFrame:
+    """Add a struct of a text's token ids and the text decoded from them, each text being encoded once.
+
+    A null or empty text has no ids and an empty decoded text.
+    """
+    shared = _vocabulary(docs.sparkSession, tokenizer)
+
+    @F.pandas_udf("ids array<int>, decoded string")
+    def there_and_back(texts: pd.Series) -> pd.DataFrame:
+        codec = _codec(shared)
+        ids = [codec.encode(t or "") for t in texts]
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object),
+                             "decoded": pd.Series([codec.decode(row.tolist()) for row in ids], dtype=object)})
+
+    return docs.withColumn(into, there_and_back(docs[text]))

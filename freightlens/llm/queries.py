@@ -58,11 +58,11 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Number and digest of each document's token ids, and the digest of the text decoded from them."""
-    docs = bpe.with_token_ids(_table(spark, tables, "documents").select("doc_id", "text"), tokenizer_path())
-    docs = bpe.with_decoded_text(docs.select("doc_id", "ids"), tokenizer_path())
-    return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       F.sha2(F.array_join(docs.ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
-                       F.sha2("decoded", 256).alias("decoded_sha256"))
+    docs = bpe.with_round_trip(_table(spark, tables, "documents").select("doc_id", "text"), tokenizer_path())
+    ids, decoded = docs["tokens"]["ids"], docs["tokens"]["decoded"]
+    return docs.select("doc_id", F.size(ids).cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+                       F.sha2(decoded, 256).alias("decoded_sha256"))
 
 
 def documents_without_repeated_strings(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,6 +10,7 @@ UTF-8 state machine.
 import codecs
 import json
 import re
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -29,7 +30,7 @@ UNIT = regex.compile(rf" (?=[^{_SPACE}])")
 WIDE_SPACE = re.compile(rf" (?:[{_SPACE}]|\Z)")
 
 #: Units remembered per Python worker; the memory starts afresh when it is full.
-REMEMBERED = 250_000
+REMEMBERED = 500_000
 
 
 def byte_of_character():
@@ -168,6 +169,8 @@ def sufficient_lookahead(merges, token_bytes):
     return furthest + max(map(len, token_bytes.values()))
 
 
+#: Rows that are encoded before their ids are handed on; a whole Arrow batch of ids would take more memory than the vocabulary.
+_ROWS = 500
 _codecs = {}
 
 
@@ -180,6 +183,13 @@ def _codec(shared):
     return _codecs[key]
 
 
+def _slices(batches):
+    """The rows of all batches, a few at a time."""
+    for rows in batches:
+        for start in range(0, len(rows), _ROWS):
+            yield rows.iloc[start:start + _ROWS]
+
+
 def _vocabulary(spark, path):
     """Broadcast a tokenizer file's text; its size is the vocabulary's, whatever the data's."""
     with open(path, encoding="utf-8") as file:
@@ -196,21 +206,36 @@ def with_token_ids(docs: DataFrame, tokenizer: str, text: str = "text", into: st
     shared = _vocabulary(docs.sparkSession, tokenizer)
 
     @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = _codec(shared)
-        return texts.map(lambda t: codec.encode(t or ""))
+        for texts in _slices(batches):
+            yield texts.map(lambda t: codec.encode(t or ""))
 
     return docs.withColumn(into, encode(docs[text]))
 
 
+def with_token_count(docs: DataFrame, tokenizer: str, text: str = "text", into: str = "n_tokens") -> DataFrame:
+    """Add the number of token ids of a text column, 0 for a null text; see ``with_token_ids``."""
+    shared = _vocabulary(docs.sparkSession, tokenizer)
+
+    @F.pandas_udf("int")
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        codec = _codec(shared)
+        for texts in batches:
+            yield pd.Series([len(codec.encode(t or "")) for t in texts], dtype="int32")
+
+    return docs.withColumn(into, count(docs[text]))
+
+
 def with_decoded_text(docs: DataFrame, tokenizer: str, ids: str = "ids", into: str = "decoded") -> DataFrame:
     """Add the text of a column of token ids, special tokens included; null ids give an empty text."""
     shared = _vocabulary(docs.sparkSession, tokenizer)
 
     @F.pandas_udf("string")
-    def decode(rows: pd.Series) -> pd.Series:
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = _codec(shared)
-        return rows.map(lambda r: codec.decode([] if r is None else r.tolist()))
+        for rows in _slices(batches):
+            yield rows.map(lambda r: codec.decode([] if r is None else r.tolist()))
 
     return docs.withColumn(into, decode(docs[ids]))
 
@@ -223,10 +248,11 @@ def with_round_trip(docs: DataFrame, tokenizer: str, text: str = "text", into: s
     shared = _vocabulary(docs.sparkSession, tokenizer)
 
     @F.pandas_udf("ids array<int>, decoded string")
-    def there_and_back(texts: pd.Series) -> pd.DataFrame:
+    def there_and_back(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = _codec(shared)
-        ids = [codec.encode(t or "") for t in texts]
-        return pd.DataFrame({"ids": pd.Series(ids, dtype=object),
-                             "decoded": pd.Series([codec.decode(row.tolist()) for row in ids], dtype=object)})
+        for texts in _slices(batches):
+            ids = [codec.encode(t or "") for t in texts]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
+                                "decoded": pd.Series([codec.decode(row.tolist()) for row in ids], dtype=object)})
 
     return docs.withColumn(into, there_and_back(docs[text]))

@@ -38,8 +38,8 @@ def shared_passages(spark: SparkSession, tables: str) -> DataFrame:
 
 def token_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Documents and tokens per source, language and tokenizer after loading all documents as one batch."""
-    counted = bpe.with_token_ids(_table(spark, tables, "documents"), tokenizer_path(), into="_ids").select(
-        "source", "lang", F.lit(TOKENIZER).alias("tokenizer"), F.size("_ids").alias("n_tokens"))
+    counted = bpe.with_token_count(_table(spark, tables, "documents"), tokenizer_path()).select(
+        "source", "lang", F.lit(TOKENIZER).alias("tokenizer"), "n_tokens")
     totals = token_counts.TokenTotals(spark, work_location(spark, f"token-totals-{uuid.uuid4().hex}"))
     totals.commit("documents", token_counts.inserted(counted))
     return totals.totals()

@@ -8,7 +8,7 @@ blocks, and items of a block that are still in different classes are compared
 pair by pair, which joins most of what the hub has missed.  Last, whatever is
 still in different classes of a bucket is compared, large block against large
 block, so that many tasks share one bucket.  In the end every pair of a bucket
-is compared or in one class.
+is compared, in one class, or known from a small summary of its items to be too different.
 """
 
 from functools import reduce
@@ -16,14 +16,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightlens.llm.columns import settled
+from freightlens.llm.columns import Intermediates, settled
 from freightlens.session import checkpoint_root
 
 BLOCK = 32
 #: Items per block when all blocks of a bucket meet each other.
 LARGE_BLOCK = 512
 #: Most buckets hold one item and are dropped; they are searched in so many parts, so that shuffle files of one part exist at a time.
-_PASSES = 4
+_PASSES = 2
 #: Links per task; a graph of few links is spread over the session's cores only.
 _LINKS_PER_TASK = 200_000
 
@@ -61,64 +61,78 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _with_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
     """``members`` with their class, an item without links being its own."""
-    return members.join(classes, "id", "left").select("bucket", "n", "id", F.coalesce("class_id", "id").alias("class_id"))
+    return members.join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
 
 
-def _different(labelled: DataFrame, keys: list[str]) -> DataFrame:
-    """Pairs (a, b) of items in different classes that agree in ``keys``; of two different blocks, only pairs across them."""
-    right = labelled.select(*keys, F.col("part").alias("part_b"), F.col("id").alias("b"), F.col("class_id").alias("class_b"))
+def _mixed(labelled: DataFrame) -> DataFrame:
+    """The members of buckets that hold more than one class."""
+    mixed = labelled.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")) \
+        .where("low != high").select("bucket")
+    return labelled.join(mixed, "bucket", "left_semi")
+
+
+def _different(labelled: DataFrame, keys: list[str], possible) -> DataFrame:
+    """Pairs (a, b) of items in different classes that agree in ``keys`` and may be alike; of two different blocks, only pairs across them."""
+    right = labelled.select(*keys, F.col("part").alias("part_b"), F.col("id").alias("b"), F.col("class_id").alias("class_b"),
+                            F.col("traits").alias("traits_b"))
     across = "and (low = high or part != part_b)" if "low" in keys else ""
     return labelled.withColumnRenamed("id", "a").join(right, keys) \
-        .where(f"a < b and class_id != class_b {across}").select("a", "b").distinct()
+        .where(F.expr(f"a < b and class_id != class_b {across}") & possible(F.col("traits"), F.col("traits_b"))) \
+        .select("a", "b").distinct()
 
 
-def _pairs_within_blocks(members: DataFrame, classes: DataFrame, block: int) -> DataFrame:
+def _pairs_within_blocks(members: DataFrame, block: int, possible) -> DataFrame:
     """Pairs in different classes that fall into the same small block of a bucket."""
     part = F.pmod(F.xxhash64("bucket", "id"), F.ceil(F.col("n") / block))
-    return _different(_with_classes(members, classes).withColumn("part", part).checkpoint(), ["bucket", "part"])
+    return _different(members.withColumn("part", part).checkpoint(), ["bucket", "part"], possible)
 
 
-def _pairs_across_blocks(members: DataFrame, classes: DataFrame, block: int) -> DataFrame:
+def _pairs_across_blocks(members: DataFrame, block: int, possible) -> DataFrame:
     """All pairs in different classes of the buckets that are more than one small block."""
-    labelled = _with_classes(members.where(F.col("n") > block), classes).checkpoint()
-    mixed = labelled.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")) \
-        .where("low != high").select("bucket")
     blocks = F.ceil(F.col("n") / LARGE_BLOCK)
-    dealt = labelled.join(mixed, "bucket", "left_semi").withColumn("part", F.pmod(F.xxhash64("id"), blocks)) \
+    dealt = members.where(F.col("n") > block).withColumn("part", F.pmod(F.xxhash64("id"), blocks)) \
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-    return _different(dealt.select("bucket", "part", "id", "class_id", F.least("part", "other").alias("low"),
-                                   F.greatest("part", "other").alias("high")).checkpoint(), ["bucket", "low", "high"])
+    return _different(dealt.select("bucket", "part", "id", "class_id", "traits", F.least("part", "other").alias("low"),
+                                   F.greatest("part", "other").alias("high")).checkpoint(), ["bucket", "low", "high"], possible)
 
 
-def linked_items(members: DataFrame, describe, verify, block: int = BLOCK) -> tuple[DataFrame, DataFrame]:
+def linked_items(members: DataFrame, describe, verify, traits, possible, block: int = BLOCK) -> tuple[DataFrame, DataFrame]:
     """Links between items of the same bucket, and the classes they form.
 
-    ``members`` has (bucket, id).  ``describe`` takes the ids that share a bucket
+    ``members`` has (bucket, id); rows may repeat.  ``describe`` takes the ids that share a bucket
     with another and returns what is needed to compare them; ``verify`` takes
     candidate pairs (a, b) with a < b and that description, and returns those
-    that are alike.  Returns (a, b) links and
+    that are alike.  ``traits`` takes the descriptions of items that are still in
+    different classes and returns (id, traits), a small summary; ``possible`` says from
+    two of them whether the items may be alike at all, which spares most
+    comparisons in large buckets.  Returns (a, b) links and
     (id, class_id).  Links inside a class may be left out when other links
     already join it.
     """
-    checkpoint_root(members.sparkSession)
+    steps = Intermediates(members)
     found = []
     for number in range(_PASSES):
         some = members.where(F.pmod("bucket", F.lit(_PASSES)) == number)
-        shared = settled(some.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last"),
-                                                    F.count("*").alias("n")).where("first < last").select("bucket", "n"))
-        found.append(settled(some.join(shared, "bucket")))
+        shared = some.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")) \
+            .where("first < last").select("bucket")
+        found.append(steps.write(some.join(steps.write(shared)[0], "bucket").distinct())[0])
     members = reduce(DataFrame.union, found)
-    weights = members.groupBy("id").agg(F.sum("n").alias("weight")).checkpoint()
-    members = settled(members.join(weights, "id"))
-    hubs = members.groupBy("bucket").agg(F.min(F.struct(-F.col("weight"), "id"))["id"].alias("hub")).checkpoint()
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"))
+    members, _ = steps.write(members.join(sizes, "bucket"))
+    weights = members.groupBy("id").agg(F.sum("n").alias("weight"))
+    hubs = members.join(weights, "id").groupBy("bucket").agg(F.min(F.struct(-F.col("weight"), "id"))["id"].alias("hub"))
     compared = settled(members.join(hubs, "bucket").where("id != hub").select(
         F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
-    described = describe(weights.select("id"))
+    described = describe(members.select("id").distinct())
     links = settled(verify(compared, described))
     classes = connected_components(links)
 
-    for apart in (_pairs_within_blocks, _pairs_across_blocks):
-        pairs = apart(members, classes, block).join(compared, ["a", "b"], "left_anti").checkpoint()
+    apart = _mixed(_with_classes(members, classes))
+    apart, _ = steps.write(apart.select("bucket", "n", "id"))
+    summaries = traits(described.join(apart.select("id").distinct(), "id", "left_semi"))
+    apart, _ = steps.write(apart.join(summaries, "id"))
+    for pairs_of in (_pairs_within_blocks, _pairs_across_blocks):
+        pairs = pairs_of(_mixed(_with_classes(apart, classes)), block, possible).join(compared, ["a", "b"], "left_anti").checkpoint()
         more = settled(verify(pairs, described))
         compared = compared.union(pairs)
         if not more.isEmpty():

@@ -1,8 +1,12 @@
 """Small helpers for column expressions, column names and intermediate results."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freightlens.session import work_location
+
 
 def let(value: Column, body) -> Column:
     """``body(value)`` with the value computed once per row, also inside lambdas."""
@@ -26,3 +30,25 @@ def settled(df: DataFrame) -> DataFrame:
     written = df.checkpoint()
     df.sparkSession.sparkContext._jvm.System.gc()
     return written
+
+
+class Intermediates:
+    """Tables written for one run under the shared work location, each deleted once nothing needs it."""
+
+    def __init__(self, df: DataFrame):
+        self.spark = df.sparkSession
+        self.folder = work_location(self.spark, f"steps-{uuid.uuid4().hex}")
+        self.written = 0
+
+    def write(self, df: DataFrame) -> tuple[DataFrame, str]:
+        """``df`` as read from its own new table, and the table's path."""
+        self.written += 1
+        path = f"{self.folder}/{self.written}"
+        df.write.parquet(path)
+        self.spark.sparkContext._jvm.System.gc()
+        return self.spark.read.parquet(path), path
+
+    def delete(self, path: str) -> None:
+        """Delete a table that ``write`` made."""
+        target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)

@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -135,5 +136,26 @@ def test_short_lines_are_removed_only_if_equal(spark):
 
 def test_links_in_large_buckets_are_found(spark):
     members = spark.range(1200).selectExpr("id % 2 as bucket", "id")
-    _, classes = linked_items(members, lambda ids: ids, lambda pairs, _: pairs.where("b - a = 600"))
+    _, classes = linked_items(members, lambda ids: ids, lambda pairs, _: pairs.where("b - a = 600"),
+                              lambda ids: ids.selectExpr("id", "id % 600 as traits"), lambda a, b: a == b)
     assert {(r.id, r.class_id) for r in classes.collect()} == {(i, i % 600) for i in range(1200)}
+
+
+def test_a_large_group_of_edited_copies_keeps_the_classes_of_all_pairs(spark):
+    random = np.random.default_rng(5)
+    base, texts = [f"w{i}" for i in range(100)], []
+    for _ in range(1100):
+        words = list(base)
+        for at in random.integers(0, 100, random.integers(0, 7)):
+            words[at] = f"x{random.integers(1 << 40)}"
+        texts.append(words)
+    grams = [{tuple(t[i:i + 5]) for i in range(96)} for t in texts]
+    parent = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if parent[a] != parent[b] and len(grams[a] & grams[b]) >= 0.8 * len(grams[a] | grams[b]):
+                low, high = sorted((parent[a], parent[b]))
+                parent = [low if p == high else p for p in parent]
+    assert 1 < len(set(parent)) < 900
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_copy_classes(df).collect()} == dict(enumerate(parent))

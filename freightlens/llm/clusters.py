@@ -72,10 +72,15 @@ def _mixed(labelled: DataFrame) -> DataFrame:
 
 
 def _different(labelled: DataFrame, keys: list[str], possible) -> DataFrame:
-    """Pairs (a, b) of items in different classes that agree in ``keys`` and may be alike; of two different blocks, only pairs across them."""
+    """Pairs (a, b) of items in different classes that agree in ``keys`` and may be alike.
+
+    Where blocks meet each other, pairs come from two different blocks or one
+    that meets itself, and only from the first bucket that both items are in.
+    """
     right = labelled.select(*keys, F.col("part").alias("part_b"), F.col("id").alias("b"), F.col("class_id").alias("class_b"),
-                            F.col("traits").alias("traits_b"))
-    across = "and (low = high or part != part_b)" if "low" in keys else ""
+                            F.col("traits").alias("traits_b"), F.col("buckets").alias("buckets_b"))
+    across = ("and (low = high or part != part_b) and array_min(array_intersect(buckets, buckets_b)) = bucket"
+              if "low" in keys else "")
     return labelled.withColumnRenamed("id", "a").join(right, keys) \
         .where(F.expr(f"a < b and class_id != class_b {across}") & possible(F.col("traits"), F.col("traits_b"))) \
         .select("a", "b").distinct()
@@ -92,7 +97,7 @@ def _pairs_across_blocks(members: DataFrame, block: int, possible) -> DataFrame:
     blocks = F.ceil(F.col("n") / LARGE_BLOCK)
     dealt = members.where(F.col("n") > block).withColumn("part", F.pmod(F.xxhash64("id"), blocks)) \
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-    return _different(dealt.select("bucket", "part", "id", "class_id", "traits", F.least("part", "other").alias("low"),
+    return _different(dealt.select("bucket", "part", "id", "class_id", "traits", "buckets", F.least("part", "other").alias("low"),
                                    F.greatest("part", "other").alias("high")).checkpoint(), ["bucket", "low", "high"], possible)
 
 
@@ -110,27 +115,34 @@ def linked_items(members: DataFrame, describe, verify, traits, possible, block:
     already join it.
     """
     steps = Intermediates(members)
-    found = []
+    found, paths = [], []
     for number in range(_PASSES):
         some = members.where(F.pmod("bucket", F.lit(_PASSES)) == number)
         shared = some.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")) \
             .where("first < last").select("bucket")
-        found.append(steps.write(some.join(steps.write(shared)[0], "bucket").distinct())[0])
+        shared, shared_path = steps.write(shared)
+        part, path = steps.write(some.join(shared, "bucket").distinct())
+        steps.delete(shared_path)
+        found.append(part)
+        paths.append(path)
     members = reduce(DataFrame.union, found)
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n"))
     members, _ = steps.write(members.join(sizes, "bucket"))
+    for path in paths:
+        steps.delete(path)
     weights = members.groupBy("id").agg(F.sum("n").alias("weight"))
     hubs = members.join(weights, "id").groupBy("bucket").agg(F.min(F.struct(-F.col("weight"), "id"))["id"].alias("hub"))
     compared = settled(members.join(hubs, "bucket").where("id != hub").select(
         F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
-    described = describe(members.select("id").distinct())
+    described = describe(settled(members.select("id").distinct()))
     links = settled(verify(compared, described))
     classes = connected_components(links)
 
     apart = _mixed(_with_classes(members, classes))
     apart, _ = steps.write(apart.select("bucket", "n", "id"))
     summaries = traits(described.join(apart.select("id").distinct(), "id", "left_semi"))
-    apart, _ = steps.write(apart.join(summaries, "id"))
+    buckets = apart.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))
+    apart, _ = steps.write(apart.join(summaries, "id").join(buckets, "id"))
     for pairs_of in (_pairs_within_blocks, _pairs_across_blocks):
         pairs = pairs_of(_mixed(_with_classes(apart, classes)), block, possible).join(compared, ["a", "b"], "left_anti").checkpoint()
         more = settled(verify(pairs, described))

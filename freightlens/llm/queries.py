@@ -66,11 +66,15 @@ def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def documents_without_repeated_strings(spark: SparkSession, tables: str) -> DataFrame:
-    """Size of each document, of what lies in repeated 400-byte strings, and the digest of the rest."""
+    """Each document's text without repeated 400-byte strings, with sizes and the digest of the remaining bytes.
+
+    A cut inside a character leaves a replacement character in ``text``.
+    """
     docs = _table(spark, tables, "documents").select("doc_id", "text")
     rest = substrings.without_repeated_strings(docs).select("doc_id", "rest.*")
     return rest.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
-                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+                       F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:

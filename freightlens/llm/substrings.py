@@ -6,7 +6,9 @@ one anchor form a piece.  Pieces that are equal repeat as a whole; the others
 are lined up at their anchor as shards of one text, and the shards' orders are
 interleaved by a positional Burrows-Wheeler transform (Durbin, 2014): each
 further byte refines the interleave by a stable partition, which carries the
-lengths of common strings along, so nothing is sorted anew.
+lengths of common strings along, so nothing is sorted anew.  Where very many
+pieces have one anchor, their strings are counted one by one instead, so that
+no task has to hold them all.
 """
 
 import numpy as np
@@ -23,6 +25,8 @@ GRAM = 16
 #: Strings of a text that are looked at together, and pieces per interleave.
 _SLICE = 1 << 18
 _TOGETHER = 8_000
+#: Different pieces with one anchor from which on their strings are counted one by one.
+MOST_PIECES = 2_000
 
 _ABSENT = 256
 
@@ -55,6 +59,15 @@ def pieces(data, length=LENGTH):
     return tuple(map(np.concatenate, zip(*parts))) if parts else (np.empty(0, np.int64),) * 5
 
 
+def string_prints(data, length=LENGTH):
+    """A 64-bit hash of each string of ``length`` bytes, by its start."""
+    grams = _grams(np.frombuffer(data, np.uint8))
+    up, down = power_tables(len(grams) + 1)
+    sums = np.concatenate(([np.uint64(0)], np.cumsum(grams * up[:len(grams)])))
+    count = len(data) - length + 1
+    return mix((sums[length - GRAM + 1:] - sums[:count]) * down[:count]).view(np.int64)
+
+
 def repeated_starts(groups, texts, places, length=LENGTH):
     """For each shard, at which of its positions begins a string that another shard of its group has too.
 
@@ -89,7 +102,22 @@ def repeated_starts(groups, texts, places, length=LENGTH):
     return found
 
 
-def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
+def _counted_one_by_one(shards: DataFrame, length: int) -> DataFrame:
+    """(id, start, end) of the strings in ``shards`` that occur more than once."""
+    def spread(frames):
+        for frame in frames:
+            for id_, start, data in zip(frame["id"], frame["start"], frame["bytes"]):
+                prints = string_prints(data, length)
+                yield pd.DataFrame({"id": id_, "start": start + np.arange(len(prints)), "print": prints})
+
+    kind = shards.schema["id"].dataType.simpleString()
+    strings = shards.select("id", "start", "bytes").mapInPandas(spread, f"id {kind}, start long, print long")
+    several = strings.groupBy("print").agg(F.count("*").alias("n")).where("n > 1").select("print")
+    return strings.join(several, "print").select("id", "start", (F.col("start") + length).alias("end"))
+
+
+def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH,
+                   most_pieces: int = MOST_PIECES) -> DataFrame:
     """(doc_id, spans): byte ranges [start, end) covered by strings of ``length`` bytes that start elsewhere too.
 
     Texts are compared as UTF-8, within and across documents; spans may
@@ -117,11 +145,11 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     whole = cuts.join(kinds.where("n > 1").select("key", "print"), ["key", "print"]).select(
         "id", "start", (F.col("start") + F.col("count") + length - 1).alias("end"))
 
-    wanted = kinds.where("kinds > 1 and least = 1").select("key", "n", "at.*")
-    shards = docs.join(wanted.groupBy("id").agg(F.collect_list(F.struct("key", "n", "start", "count", "place"))
+    wanted = kinds.where("kinds > 1 and least = 1").select("key", "n", (F.col("kinds") > most_pieces).alias("hot"), "at.*")
+    shards = docs.join(wanted.groupBy("id").agg(F.collect_list(F.struct("key", "n", "hot", "start", "count", "place"))
                                                 .alias("wanted")), "id") \
         .select("id", F.encode("text", "UTF-8").alias("bytes"), "wanted") \
-        .selectExpr("id", "inline(transform(wanted, w -> struct(w.key as key, w.n as n, w.start as start, "
+        .selectExpr("id", "inline(transform(wanted, w -> struct(w.key as key, w.n as n, w.hot as hot, w.start as start, "
                     f"w.place as place, substring(bytes, int(w.start + 1), int(w.count + {length - 1})) as bytes)))")
     bundles = wanted.count() // _TOGETHER + 1
 
@@ -136,8 +164,10 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         shift = (frame["start"].to_numpy() + places - (length - GRAM))[row]
         return pd.DataFrame({"id": frame["id"].to_numpy()[row], "start": begin + shift, "end": end + shift + length - 1})
 
-    partly = shards.groupBy(F.pmod(F.xxhash64("key"), F.lit(bundles))).applyInPandas(
+    partly = shards.where("not hot").groupBy(F.pmod(F.xxhash64("key"), F.lit(bundles))).applyInPandas(
         interleave, f"id {kind}, start long, end long")
+    if wanted.where("hot").first():
+        partly = partly.union(_counted_one_by_one(shards.where("hot"), length))
     return whole.union(partly).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans")) \
         .withColumnRenamed("id", doc_id)
 
@@ -155,13 +185,13 @@ def _rest(data, spans):
 
 
 def without_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", into: str = "rest",
-                             length: int = LENGTH) -> DataFrame:
+                             length: int = LENGTH, **options) -> DataFrame:
     """Add a struct column with ``kept`` (remaining bytes), ``n_bytes`` and ``removed`` (maximal runs [start, end)).
 
     A cut may fall inside a character, so ``kept`` is binary.  A null text
     counts as empty.  See ``repeated_spans``.
     """
-    spans = repeated_spans(docs, doc_id, text, length).select(F.col(doc_id).alias("_span_id"), "spans")
+    spans = repeated_spans(docs, doc_id, text, length, **options).select(F.col(doc_id).alias("_span_id"), "spans")
 
     @F.pandas_udf("kept binary, n_bytes long, removed array<array<long>>")
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:

@@ -22,9 +22,9 @@ def expected(texts, length):
     return out
 
 
-def check(spark, texts, length=LENGTH):
+def check(spark, texts, length=LENGTH, **options):
     df = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, spans string")
-    found = {r.doc_id: r.rest for r in without_repeated_strings(df, length=length).collect()}
+    found = {r.doc_id: r.rest for r in without_repeated_strings(df, length=length, **options).collect()}
     for i, (kept, removed, runs) in enumerate(expected(texts, length)):
         assert (bytes(found[i].kept), found[i].n_bytes - len(kept), len(found[i].removed)) == (kept, removed, runs), i
 
@@ -40,6 +40,7 @@ def test_same_result_as_brute_force(spark):
             text = text[:at] + draw.choice("xyz") + text[at + draw.randrange(2):]
         texts.append(text)
     check(spark, texts)
+    check(spark, texts, most_pieces=1)
 
 
 def test_long_texts_and_full_length(spark):

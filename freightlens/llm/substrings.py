@@ -25,8 +25,6 @@ GRAM = 16
 #: Strings of a text that are looked at together, and pieces per interleave.
 _SLICE = 1 << 18
 _TOGETHER = 8_000
-#: Different pieces with one anchor from which on their strings are counted one by one.
-MOST_PIECES = 2_000
 
 _ABSENT = 256
 
@@ -117,7 +115,7 @@ def _counted_one_by_one(shards: DataFrame, length: int) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH,
-                   most_pieces: int = MOST_PIECES) -> DataFrame:
+                   most_pieces: int = _TOGETHER) -> DataFrame:
     """(doc_id, spans): byte ranges [start, end) covered by strings of ``length`` bytes that start elsewhere too.
 
     Texts are compared as UTF-8, within and across documents; spans may

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightlens.llm.columns import settled
 from freightlens.llm.passages import running_extreme
 from freightlens.llm.words import mix, power_tables
 from freightlens.session import checkpoint_root
@@ -139,7 +140,7 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.count("*").alias("n"), F.min(F.struct("id", "start", "count", "place")).alias("at"))
     several = kinds.groupBy("key").agg(F.count("*").alias("kinds"), F.min("n").alias("least"), F.max("n").alias("most")) \
         .where("kinds > 1 or most > 1")
-    kinds = kinds.join(several, "key").checkpoint()
+    kinds = settled(kinds.join(several, "key"))
     whole = cuts.join(kinds.where("n > 1").select("key", "print"), ["key", "print"]).select(
         "id", "start", (F.col("start") + F.col("count") + length - 1).alias("end"))
 

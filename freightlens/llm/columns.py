@@ -27,8 +27,9 @@ def settled(df: DataFrame) -> DataFrame:
     Spark deletes shuffle files only once the driver has collected the objects
     that name them, which a driver with free memory puts off while disks fill up.
     """
-    written = df.checkpoint()
-    df.sparkSession.sparkContext._jvm.System.gc()
+    spark, written = df.sparkSession, df.checkpoint()
+    del df  # its plan names them too
+    spark.sparkContext._jvm.System.gc()
     return written
 
 

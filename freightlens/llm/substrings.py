@@ -190,7 +190,7 @@ def without_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str
     A cut may fall inside a character, so ``kept`` is binary.  A null text
     counts as empty.  See ``repeated_spans``.
     """
-    spans = repeated_spans(docs, doc_id, text, length, **options).select(F.col(doc_id).alias("_span_id"), "spans")
+    spans = settled(repeated_spans(docs, doc_id, text, length, **options).select(F.col(doc_id).alias("_span_id"), "spans"))
 
     @F.pandas_udf("kept binary, n_bytes long, removed array<array<long>>")
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:

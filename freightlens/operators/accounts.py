@@ -55,13 +55,11 @@ def origin_warehouse_spend(valid: DataFrame, accounts: DataFrame) -> DataFrame:
             .orderBy(c("total").desc(), c("origin_state").asc_nulls_last()))
 
 
-def inactive_account_charges(raw: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Billable lines of accounts that are unknown or closed, one row per line."""
+def inactive_account_charges(lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Billable typed lines of accounts that are unknown or closed, one row per line."""
     c = F.col
     status = accounts.select("account_number", c("active").alias("_active"))
-    lines = (raw.where(is_billable())
-             .select("line_seq", "account_number", "invoice_number", "tracking_id",
-                     parse_amount(c("net_amount")).alias("net_amount")))
+    lines = lines.where(is_billable()).select("line_seq", "account_number", "invoice_number", "tracking_id", "net_amount")
     joined = lines.join(status, "account_number", "left")
     issue = (F.when(c("_active").isNull(), F.lit("UNKNOWN"))
              .when(~c("_active"), F.lit("INACTIVE")))

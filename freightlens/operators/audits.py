@@ -69,13 +69,14 @@ def special_zone_exclusions(clean: DataFrame) -> DataFrame:
 
 
 def package_attribute_conflicts(clean: DataFrame) -> DataFrame:
-    """Packages whose billable lines disagree on zone, weight or receiver state."""
+    """Packages whose billable lines disagree on zone, weight or receiver state.
+
+    The few values of a package are kept as a set, as several distinct counts would multiply the lines."""
     c = F.col
+    values = {"zone_values": "zone", "weight_values": "billed_weight", "state_values": "receiver_state"}
     per_package = (clean.where(is_billable() & c("tracking_id").isNotNull())
                    .groupBy("tracking_id")
-                   .agg(F.count_distinct("zone").alias("zone_values"),
-                        F.count_distinct("billed_weight").alias("weight_values"),
-                        F.count_distinct("receiver_state").alias("state_values"),
+                   .agg(*[F.size(F.collect_set(source)).cast("bigint").alias(name) for name, source in values.items()],
                         F.count(F.lit(1)).alias("lines")))
     return per_package.where((c("zone_values") >= 2) | (c("weight_values") >= 2) | (c("state_values") >= 2))
 
@@ -118,15 +119,18 @@ def package_restatements(valid: DataFrame) -> DataFrame:
                     (c("lines") - c("first_lines")).cast("bigint").alias("later_lines")))
 
 
-def profile_comparison(validated: DataFrame, as_billed: DataFrame) -> DataFrame:
-    """Packages whose total differs between the two rule profiles (null is a value;
-    the null tracking_id matches itself)."""
+def profile_comparison(billable: DataFrame) -> DataFrame:
+    """Packages whose total differs between the two rule profiles.
+
+    ``billable`` are typed billable lines with unreadable money as null.  One
+    roll-up gives both totals: the validated one sums lines in valid zones and
+    takes null money as 0, the as-billed one sums all and skips it.  A package
+    that only one profile has differs unless its total there is null.
+    """
     c = F.col
-    v = validated.select(c("tracking_id").alias("v_id"), c("total_charge").alias("validated_total"))
-    b = as_billed.select(c("tracking_id").alias("b_id"), c("total_charge").alias("as_billed_total"))
-    both = v.join(b, v["v_id"].eqNullSafe(b["b_id"]), "full_outer")
-    present_v = c("v_id").isNotNull() | c("validated_total").isNotNull()
-    return (both.where(~c("validated_total").eqNullSafe(c("as_billed_total")))
-            .select(F.when(present_v, c("v_id")).otherwise(c("b_id")).alias("tracking_id"),
-                    "validated_total", "as_billed_total",
-                    money(c("as_billed_total") - c("validated_total")).alias("difference")))
+    zero = F.lit(0).cast("decimal(18,2)")
+    totals = billable.groupBy("tracking_id").agg(
+        money(F.sum(F.when(in_valid_zone(), F.coalesce("net_amount", zero)))).alias("validated_total"),
+        money(F.sum("net_amount")).alias("as_billed_total"))
+    return (totals.where(~c("validated_total").eqNullSafe(c("as_billed_total")))
+            .withColumn("difference", money(c("as_billed_total") - c("validated_total"))))

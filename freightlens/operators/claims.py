@@ -115,8 +115,13 @@ def spend_cube(ships: DataFrame) -> DataFrame:
         *[F.sum(x).cast("bigint").alias(x) for x in ("packages", "packages_with_fees")],
         *[money(F.sum(x)).alias(x) for x in sums],
         F.sum("weight").cast("decimal(18,3)").alias("weight"))
-    return cube.select(*[F.when(c(f"_{x}") == 1, F.lit("All")).otherwise(c(x)).alias(x) for x in CUBE_DIMENSIONS],
+    cube = cube.select(*[F.when(c(f"_{x}") == 1, F.lit("All")).otherwise(c(x)).alias(x) for x in CUBE_DIMENSIONS],
                        "packages", "packages_with_fees", *sums, "weight")
+    # A cube over no rows has no grand total, so an empty one is added to it.
+    total = cube.sparkSession.range(1).select(*[
+        F.lit("All" if f.name in CUBE_DIMENSIONS else 0).cast(f.dataType).alias(f.name) for f in cube.schema])
+    return cube.union(total).groupBy(*CUBE_DIMENSIONS).agg(
+        *[F.sum(f.name).cast(f.dataType).alias(f.name) for f in cube.schema if f.name not in CUBE_DIMENSIONS])
 
 
 def invoice_aging(invoices: DataFrame, lines: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:

@@ -38,13 +38,14 @@ def in_valid_zone(zone: Column = None) -> Column:
     return F.coalesce(z.between(rules.MIN_ZONE, rules.MAX_ZONE), F.lit(False))
 
 
-def clean_charge_lines(raw: DataFrame, amount_default=0, cut_postal: bool = True) -> DataFrame:
+def clean_charge_lines(raw: DataFrame, amount_default=0, cut_postal: bool = True, keep: tuple = ()) -> DataFrame:
     """Type raw charge lines (tokens already null) with the validated cleaning rules.
 
     Money is decimal(18,2) with unparseable text as ``amount_default``
     (0 on the validated path, null on the as-billed path); weight is
     decimal(12,3); zone is an int only when its fraction is zero; dates
     are timestamp_ntz; the postal code keeps its first five characters.
+    ``keep`` names further columns to carry along.
     """
     postal = postal5(F.col("receiver_postal")) if cut_postal else F.col("receiver_postal")
     return raw.select(
@@ -57,7 +58,7 @@ def clean_charge_lines(raw: DataFrame, amount_default=0, cut_postal: bool = True
         parse_weight(F.col("billed_weight")).alias("billed_weight"),
         "weight_uom", "receiver_state", "receiver_city",
         postal.alias("receiver_postal"),
-        "receiver_country", "loaded_at",
+        "receiver_country", "loaded_at", *keep,
     )
 
 
@@ -77,13 +78,16 @@ def dedupe_lines(raw: DataFrame) -> DataFrame:
     return raw.distinct()
 
 
-def duplicate_charge_lines(raw: DataFrame) -> DataFrame:
-    """Lines delivered two or more times and the money the extra copies add."""
-    groups = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    return (groups.where(F.col("copies") >= 2)
+def counted_lines(raw: DataFrame) -> DataFrame:
+    """Typed lines without re-sent copies, with the number of ``copies`` that were delivered of each."""
+    return clean_charge_lines(raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies")), keep=("copies",))
+
+
+def duplicate_charge_lines(counted: DataFrame) -> DataFrame:
+    """Lines of ``counted_lines`` delivered two or more times and the money the extra copies add."""
+    return (counted.where(F.col("copies") >= 2)
             .select("line_seq", "invoice_number", "tracking_id", "charge_class", "copies",
-                    ((F.col("copies") - 1) * parse_amount(F.col("net_amount")))
-                    .cast("decimal(18,2)").alias("excess_amount")))
+                    ((F.col("copies") - 1) * F.col("net_amount")).cast("decimal(18,2)").alias("excess_amount")))
 
 
 # Quarantine check codes, alphabetical so that the joined reasons are sorted.
@@ -105,9 +109,13 @@ def quarantine_reasons(raw: DataFrame) -> Column:
     return F.concat_ws(",", *[F.when(failed[code], F.lit(code)) for code in CHECKS])
 
 
-def split_quarantine(raw: DataFrame):
-    """Split token-nulled raw lines into (failing lines with reasons, clean typed lines)."""
-    checked = raw.withColumn("reasons", quarantine_reasons(raw))
-    failing = checked.where(F.col("reasons") != "").select("line_seq", "tracking_id", "reasons")
-    passing = clean_charge_lines(checked.where(F.col("reasons") == "").drop("reasons"))
-    return failing, passing
+def checked_lines(raw: DataFrame) -> DataFrame:
+    """Typed lines with the ``reasons`` for which each fails; whether it has ``failed`` is a column to write by."""
+    checked = clean_charge_lines(raw.withColumn("reasons", quarantine_reasons(raw)), keep=("reasons",))
+    return checked.withColumn("failed", F.col("reasons") != "")
+
+
+def split_quarantine(checked: DataFrame):
+    """Split ``checked_lines`` into (failing lines with reasons, clean typed lines)."""
+    return (checked.where("failed").select("line_seq", "tracking_id", "reasons"),
+            checked.where("not failed").select(*CLEAN_COLUMNS))

@@ -1,14 +1,14 @@
 """Analyses of how extra fees and transit times behave by rate zone.
 
 Both work on the validated profile.  Neither gathers a zone's packages in
-one task: fee incidence counts distinct (package, fee type) pairs, and the
+one task: fee incidence counts the fee names of each package, and the
 transit threshold comes from a histogram of (zone, transit days), whose size
 is bounded by the number of distinct day counts, not by the packages.
 """
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens import rules
@@ -16,34 +16,33 @@ from freightlens.functions.measures import pct_round
 from freightlens.operators.common import label_order
 
 
-def fee_incidence_by_zone_group(valid: DataFrame, ships: DataFrame) -> DataFrame:
+def fee_incidence_by_zone_group(ships: DataFrame) -> DataFrame:
     """Share of the packages of each zone group that carry each extra-fee type.
 
-    ``valid`` is the typed valid-zone billable lines and ``ships`` the
-    validated shipment table rolled up from them.  A package counts once per
+    ``ships`` are validated shipments with their ``fees``, the set of fee
+    names on their lines (see ``fee_names``).  A package counts once per
     fee type however many lines of that type it has; a refunded (negative)
     fee line still counts as carrying the fee.  Fee lines without a name are
-    left out.  The package's zone group is that of its shipment row, so the
-    denominators equal ``zone_group_counts``.
+    left out.  Every package also counts once without a fee name, which
+    gives the denominators in the same pass; they equal ``zone_group_counts``.
     """
     c = F.col
-    pairs = (valid.where((c("charge_class") == rules.ACCESSORIAL) & c("charge_desc").isNotNull())
-             .select("tracking_id", "charge_desc").distinct())
-    groups = ships.where(c("zone_group").isNotNull()).select(
-        c("tracking_id").alias("_tid"), "zone_group")
-    carrying = (pairs.join(groups, pairs["tracking_id"].eqNullSafe(groups["_tid"]))
-                .groupBy("zone_group", "charge_desc")
-                .agg(F.count(F.lit(1)).alias("packages_with_fee")))
-    # Zone groups come from a fixed list of three labels, so at most three
-    # rows are broadcast; no size check is needed.
-    totals = F.broadcast(groups.groupBy("zone_group").agg(F.count(F.lit(1)).alias("packages")))
-    return (carrying.join(totals, "zone_group")
+    counted = ships.where(c("zone_group").isNotNull()).select(
+        "zone_group", F.explode(F.concat(F.array(F.lit(None).cast("string")), "fees")).alias("charge_desc"))
+    counts = counted.groupBy("zone_group", "charge_desc").agg(F.count(F.lit(1)).alias("packages_with_fee"))
+    packages = F.max(F.when(c("charge_desc").isNull(), c("packages_with_fee"))).over(Window.partitionBy("zone_group"))
+    return (counts.withColumn("packages", packages).where(c("charge_desc").isNotNull())
             .select("zone_group", "charge_desc", "packages_with_fee", "packages",
                     pct_round(c("packages_with_fee"), c("packages"), 1).alias("pct_of_packages"))
             .orderBy(label_order(c("zone_group"), rules.ZONE_GROUPS),
                      c("packages_with_fee").desc(), c("charge_desc").asc()))
 
 
+def fee_names() -> Column:
+    """Aggregate over a package's lines: the names of its extra fees."""
+    return F.collect_set(F.when(F.col("charge_class") == rules.ACCESSORIAL, F.col("charge_desc")))
+
+
 def zone_transit_percentile(ships: DataFrame, fraction: str = "0.95") -> DataFrame:
     """Exact nearest-rank transit percentile per zone: (zone, delivered, transit_threshold).
 
@@ -66,19 +65,21 @@ def zone_transit_percentile(ships: DataFrame, fraction: str = "0.95") -> DataFra
                  F.min("transit_days").alias("transit_threshold")))
 
 
+OUTLIER_COLUMNS = ("tracking_id", "zone", "zone_group", "receiver_state", "txn_date", "delivery_date", "transit_days",
+                   "total_charge")
+
+
 def transit_outliers_by_zone(ships: DataFrame, fraction: str = "0.95") -> DataFrame:
     """Validated packages whose transit days exceed their zone's percentile.
 
     The list supports service claims against the carrier: each row is a
     delivered package slower than ``fraction`` of the packages sent to the
     same zone (see ``zone_transit_percentile``), slowest first within a zone.
+    ``ships`` is read twice, so it should be a written table.
     """
     c = F.col
-    # One row per zone present (zones 1 to 8 on the validated profile); the
-    # size is still checked because any shipment table may be passed.
-    thresholds = zone_transit_percentile(ships, fraction)
     timed = ships.where(c("zone").isNotNull() & c("transit_days").isNotNull())
-    return (timed.join(thresholds, "zone")
+    return (timed.join(zone_transit_percentile(timed, fraction), "zone")
             .where(c("transit_days") > c("transit_threshold"))
             .select("tracking_id", "zone", "zone_group", "receiver_state", "txn_date",
                     "delivery_date", "transit_days", "transit_threshold", "delivered",

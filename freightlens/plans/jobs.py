@@ -9,21 +9,25 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from freightlens import rules
 from freightlens.operators import billed_reports as billed
-from freightlens.operators import fees, reports
+from freightlens.operators import claims, fees, reports
+from freightlens.operators.accounts import inactive_account_charges
 from freightlens.operators.audits import AUDIT_SCHEMA, load_audit
 from freightlens.operators.lines import (
+    checked_lines,
     clean_charge_lines,
+    counted_lines,
     dedupe_lines,
+    duplicate_charge_lines,
     split_quarantine,
     valid_zone_lines,
 )
 from freightlens.operators.package_state import shipment_versions
 from freightlens.operators.scenario import origin_switch_impact, scenario_from_history
 from freightlens.operators.shipments import (
-    VALIDATED_COLUMNS,
     as_billed_lines,
     audited_shipments,
     enrich_as_billed,
@@ -173,14 +177,31 @@ def as_billed_reports_job(spark: SparkSession, lines_path: str, scenario_path: s
 
 
 def quarantine_job(spark: SparkSession, lines_path: str, output_root: str, run_id: str = "") -> DataFrame:
-    """Write failing lines with reasons to the quarantine table and passing lines,
-    typed, to the clean line table.  Returns the committed quarantine."""
-    raw = read_checked_lines(spark, lines_path)
-    failing, passing = split_quarantine(raw)
+    """Check all lines once and write them typed, failing lines with their reasons
+    apart from clean ones: the table ``checked_lines`` has a partition for each.
+    Returns the committed quarantine."""
+    checked = checked_lines(read_checked_lines(spark, lines_path))
+    store = OutputStore(spark, output_root)
+    store.write(checked, "checked_lines", run_id, partition_by=["failed"])
+    return split_quarantine(store.read("checked_lines", checked.schema))[0]
+
+
+def claims_job(spark: SparkSession, lines_path: str, accounts_path: str, output_root: str, run_id: str = "") -> DataFrame:
+    """Write the claims file for the carrier as headed CSV.
+
+    All four audits read one table of typed lines, each with its number of
+    copies.  Returns the file's rows.
+    """
     store = OutputStore(spark, output_root)
-    store.write(failing, "line_quarantine", run_id)
-    store.write(passing, "clean_lines", run_id)
-    return store.read("line_quarantine")
+    store.write(counted_lines(read_checked_lines(spark, lines_path)), "counted_lines", run_id)
+    lines = store.read("counted_lines")
+    delivered = lines.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")))
+    ships = shipments_from_valid_lines(valid_zone_lines(delivered), {"service": first_of_class("charge_desc", rules.FREIGHT)})
+    found = claims.carrier_claims(
+        duplicate_charge_lines(lines), claims.double_billed_fees(lines), claims.late_delivery_refunds(ships),
+        inactive_account_charges(lines, read_table(spark, accounts_path, "shipper_accounts")))
+    write_csv(found, f"{output_root}/claims")
+    return read_csv(spark, f"{output_root}/claims", found.schema)
 
 
 def dedupe_job(spark: SparkSession, lines_path: str, output_root: str, run_id: str = "") -> DataFrame:
@@ -222,7 +243,7 @@ def refresh_job(spark: SparkSession, lines_path: str, output_root: str, run_id:
         if name == "shipments":
             df = shipments_from_valid_lines(valid_zone_lines(clean))
         elif name == "line_quarantine":
-            df = split_quarantine(raw)[0]
+            df = split_quarantine(checked_lines(raw))[0]
         elif name == "load_audit":
             df = load_audit(clean)
         else:
@@ -240,9 +261,9 @@ def shipments_by_month_job(spark: SparkSession, ships: DataFrame, table_path: st
      .partitionBy("ship_month").parquet(table_path))
 
 
-def read_shipments_by_month(spark: SparkSession, table_path: str) -> DataFrame:
-    """Read the month-partitioned shipment table back in the shipment column order."""
-    return spark.read.parquet(table_path).select(*VALIDATED_COLUMNS)
+def read_shipments_by_month(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
+    """Read the month-partitioned shipment table back with the schema and column order of the shipments."""
+    return spark.read.schema(schema).parquet(table_path).select(*schema.names)
 
 
 def header_quarantine_job(spark: SparkSession, invoices: DataFrame, raw: DataFrame,

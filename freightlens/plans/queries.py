@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.operators import accounts as acct
-from freightlens.operators import audits, billed_reports, claims, fees, reports, scenario, zones
+from freightlens.operators import audits, billed_reports, claims, drivers, fees, ledger, reports, scenario, zones
 from freightlens.operators import lines as ln
 from freightlens.operators import packages as pk
 from freightlens.operators import shipments as sh
 from freightlens.plans import incremental, jobs
+from freightlens.plans.store import OutputStore
 from freightlens.session import work_location
 from freightlens.sources import csv as csv_io
 from freightlens.sources.tables import load_tables, read_table, table_path
@@ -58,6 +59,13 @@ def _work(spark, name, d):
     return work_location(spark, f"{name}/{tag}")
 
 
+def _written(df, name, d):
+    """``df`` as read from its own table, for a query that reads it more than once."""
+    store = OutputStore(df.sparkSession, _work(df.sparkSession, "tables", d))
+    store.write(df, name)
+    return store.read(name)
+
+
 # --- lines ---------------------------------------------------------------------
 
 def read_charge_lines(spark: SparkSession, d: str) -> DataFrame:
@@ -81,7 +89,7 @@ def dedupe_charge_lines(spark: SparkSession, d: str) -> DataFrame:
 
 
 def duplicate_charge_lines(spark: SparkSession, d: str) -> DataFrame:
-    return ln.duplicate_charge_lines(read_table(spark, table_path(d, "charge_lines"), "charge_lines"))
+    return ln.duplicate_charge_lines(ln.counted_lines(read_table(spark, table_path(d, "charge_lines"), "charge_lines")))
 
 
 def line_quarantine(spark: SparkSession, d: str) -> DataFrame:
@@ -148,8 +156,9 @@ def shipments_csv_round_trip(spark: SparkSession, d: str) -> DataFrame:
 
 def shipments_by_month_write(spark: SparkSession, d: str) -> DataFrame:
     path = _work(spark, "shipments_by_month", d)
-    jobs.shipments_by_month_job(spark, _ships(spark, d), path)
-    return jobs.read_shipments_by_month(spark, path)
+    ships = _ships(spark, d)
+    jobs.shipments_by_month_job(spark, ships, path)
+    return jobs.read_shipments_by_month(spark, path, ships.schema)
 
 
 def shipments_incremental_merge(spark: SparkSession, d: str) -> DataFrame:
@@ -239,12 +248,11 @@ def transit_by_zone_group(spark: SparkSession, d: str) -> DataFrame:
 
 
 def fee_incidence_by_zone_group(spark: SparkSession, d: str) -> DataFrame:
-    valid = _valid(spark, d)
-    return zones.fee_incidence_by_zone_group(valid, sh.shipments_from_valid_lines(valid))
+    return zones.fee_incidence_by_zone_group(sh.shipments_from_valid_lines(_valid(spark, d), {"fees": zones.fee_names()}))
 
 
 def transit_outliers_by_zone(spark: SparkSession, d: str) -> DataFrame:
-    return zones.transit_outliers_by_zone(_ships(spark, d))
+    return zones.transit_outliers_by_zone(_written(_ships(spark, d).select(*zones.OUTLIER_COLUMNS), "timed_packages", d))
 
 
 def postal_prefix_spend(spark: SparkSession, d: str) -> DataFrame:
@@ -298,8 +306,7 @@ def high_cost_outliers(spark: SparkSession, d: str) -> DataFrame:
 
 
 def profile_comparison(spark: SparkSession, d: str) -> DataFrame:
-    raw = _raw(spark, d)
-    return audits.profile_comparison(sh.shipments_validated(raw), sh.shipments_as_billed(raw))
+    return audits.profile_comparison(sh.as_billed_lines(_raw(spark, d)))
 
 
 # --- fee and line reports ---------------------------------------------------------------------
@@ -373,7 +380,7 @@ def origin_warehouse_spend(spark: SparkSession, d: str) -> DataFrame:
 
 
 def inactive_account_charges(spark: SparkSession, d: str) -> DataFrame:
-    return acct.inactive_account_charges(_raw(spark, d), load_tables(spark, d, "shipper_accounts"))
+    return acct.inactive_account_charges(_clean(spark, d), load_tables(spark, d, "shipper_accounts"))
 
 
 def invoice_spend(spark: SparkSession, d: str) -> DataFrame:
@@ -419,11 +426,8 @@ def late_delivery_refunds(spark: SparkSession, d: str) -> DataFrame:
 
 def carrier_claims(spark: SparkSession, d: str) -> DataFrame:
     """Write the claims file for the carrier as headed CSV and return its rows."""
-    path = _work(spark, "carrier_claims", d)
-    found = claims.carrier_claims(duplicate_charge_lines(spark, d), double_billed_fees(spark, d),
-                                  late_delivery_refunds(spark, d), inactive_account_charges(spark, d))
-    csv_io.write_csv(found, path)
-    return csv_io.read_csv(spark, path, found.schema)
+    return jobs.claims_job(spark, table_path(d, "charge_lines"), table_path(d, "shipper_accounts"),
+                           _work(spark, "carrier_claims", d))
 
 
 def effective_rate_card(spark: SparkSession, d: str) -> DataFrame:
@@ -440,6 +444,31 @@ def invoice_aging(spark: SparkSession, d: str, as_of: date = date(2026, 2, 15))
     return claims.invoice_aging(invoices, _deduplicated(spark, d), payments, as_of)
 
 
+# --- postings and causes of spend ---------------------------------------------------------------------------
+
+def cost_chargeback(spark: SparkSession, d: str) -> DataFrame:
+    return ledger.cost_chargeback(_deduplicated(spark, d))
+
+
+def late_charge_accrual(spark: SparkSession, d: str, as_of: date = date(2026, 1, 4)) -> DataFrame:
+    """Expected late charges at the end of the week that ends on ``as_of``."""
+    return ledger.late_charge_accrual(_deduplicated(spark, d), as_of)
+
+
+def payment_application(spark: SparkSession, d: str) -> DataFrame:
+    payments, invoices = load_tables(spark, d, "invoice_payments", "invoices")
+    return ledger.payment_application(payments, invoices, _deduplicated(spark, d))
+
+
+def service_downgrade_savings(spark: SparkSession, d: str) -> DataFrame:
+    ships = _ships_with_service(spark, d).select(*drivers.DOWNGRADE_COLUMNS)
+    return drivers.service_downgrade_savings(_written(ships, "packages_by_service", d))
+
+
+def spend_change_drivers(spark: SparkSession, d: str) -> DataFrame:
+    return drivers.spend_change_drivers(_ships_with_service(spark, d))
+
+
 # --- streaming ------------------------------------------------------------------------------------------
 
 def stream_package_totals(spark: SparkSession, d: str) -> DataFrame:

@@ -12,14 +12,16 @@ of each key from its latest batch.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from freightlens import rules
 from freightlens.functions.measures import money
 from freightlens.functions.parse import parse_amount, parse_timestamp
 from freightlens.operators.lines import (
+    checked_lines,
     clean_charge_lines,
     is_billable,
-    quarantine_reasons,
+    split_quarantine,
     valid_zone_lines,
 )
 from freightlens.sources.tables import CHARGE_LINE_SCHEMA, with_null_tokens
@@ -65,11 +67,15 @@ def run_upsert(agg: DataFrame, table_path: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def read_keyed(spark: SparkSession, table_path: str, keys, columns) -> DataFrame:
-    """Current rows of an upserted table: each key's row from its latest batch."""
-    t = spark.read.parquet(table_path)
-    latest = t.groupBy(*keys).agg(F.max_by(F.struct(*columns), "batch_id").alias("r"))
-    return latest.select(*keys, *[F.col(f"r.{x}").alias(x) for x in columns])
+def current_rows(agg: DataFrame, key: str, work: str) -> DataFrame:
+    """Run an aggregating stream over the available input and return the current
+    rows of its keyed table: each key's row from its latest batch."""
+    run_upsert(agg, f"{work}/table", f"{work}/checkpoint")
+    schema = StructType([*agg.schema, StructField("batch_id", LongType())])
+    table = agg.sparkSession.read.schema(schema).parquet(f"{work}/table")
+    columns = [x for x in agg.columns if x != key]
+    latest = table.groupBy(key).agg(F.max_by(F.struct(*columns), "batch_id").alias("r"))
+    return latest.select(key, *[F.col(f"r.{x}").alias(x) for x in columns])
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -79,9 +85,6 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 # --- per-package running totals ------------------------------------------------
 
-PACKAGE_TOTAL_COLUMNS = ("lines", "freight", "fuel", "accessorial", "total", "last_loaded_at")
-
-
 def package_totals_stream(lines: DataFrame) -> DataFrame:
     """Running totals per package over valid-zone lines of a line stream."""
     c = F.col
@@ -105,9 +108,7 @@ def package_totals_stream(lines: DataFrame) -> DataFrame:
 
 def stream_package_totals(spark: SparkSession, table: str, work: str) -> DataFrame:
     """Run the package-totals stream over the available files; return the keyed table."""
-    lines = read_line_stream(spark, table)
-    run_upsert(package_totals_stream(lines), f"{work}/table", f"{work}/checkpoint")
-    return read_keyed(spark, f"{work}/table", ["tracking_id"], PACKAGE_TOTAL_COLUMNS)
+    return current_rows(package_totals_stream(read_line_stream(spark, table)), "tracking_id", work)
 
 
 # --- per ship date ---------------------------------------------------------------
@@ -124,9 +125,7 @@ def daily_volume_stream(lines: DataFrame) -> DataFrame:
 
 
 def stream_daily_volume(spark: SparkSession, table: str, work: str) -> DataFrame:
-    lines = read_line_stream(spark, table)
-    run_upsert(daily_volume_stream(lines), f"{work}/table", f"{work}/checkpoint")
-    return read_keyed(spark, f"{work}/table", ["ship_date"], ["lines", "amount"])
+    return current_rows(daily_volume_stream(read_line_stream(spark, table)), "ship_date", work)
 
 
 # --- per invoice, each line once --------------------------------------------------
@@ -146,10 +145,7 @@ def invoice_totals_stream(lines: DataFrame) -> DataFrame:
 
 
 def stream_invoice_totals(spark: SparkSession, table: str, work: str) -> DataFrame:
-    lines = read_line_stream(spark, table)
-    run_upsert(invoice_totals_stream(lines), f"{work}/table", f"{work}/checkpoint")
-    return read_keyed(spark, f"{work}/table", ["invoice_number"],
-                      ["lines", "billed_total", "first_loaded_at", "last_loaded_at"])
+    return current_rows(invoice_totals_stream(read_line_stream(spark, table)), "invoice_number", work)
 
 
 # --- hourly load monitor ----------------------------------------------------------
@@ -169,10 +165,7 @@ def load_monitor_stream(lines: DataFrame) -> DataFrame:
 
 
 def stream_load_monitor(spark: SparkSession, table: str, work: str) -> DataFrame:
-    lines = read_line_stream(spark, table)
-    run_upsert(load_monitor_stream(lines), f"{work}/table", f"{work}/checkpoint")
-    return read_keyed(spark, f"{work}/table", ["window_start"],
-                      ["lines", "billable_lines", "bad_amount_lines", "amount"])
+    return current_rows(load_monitor_stream(read_line_stream(spark, table)), "window_start", work)
 
 
 # --- quarantine routing -------------------------------------------------------------
@@ -181,11 +174,8 @@ def stream_line_quarantine(spark: SparkSession, table: str, work: str) -> DataFr
     """Route failing lines with reasons to a quarantine sink and passing lines,
     typed, to a clean sink.  Both are file sinks, whose commit log makes the
     output exactly-once across restarts.  Returns the quarantine table."""
-    c = F.col
     lines = read_line_stream(spark, table)
-    checked = lines.withColumn("reasons", quarantine_reasons(lines))
-    failing = checked.where(c("reasons") != "").select("line_seq", "tracking_id", "reasons")
-    passing = clean_charge_lines(checked.where(c("reasons") == "").drop("reasons"))
+    failing, passing = split_quarantine(checked_lines(lines))
     queries = [
         failing.writeStream.format("parquet").option("path", f"{work}/quarantine")
         .option("checkpointLocation", f"{work}/checkpoint_quarantine").trigger(availableNow=True).start(),
@@ -194,4 +184,4 @@ def stream_line_quarantine(spark: SparkSession, table: str, work: str) -> DataFr
     ]
     for q in queries:
         q.awaitTermination()
-    return spark.read.parquet(f"{work}/quarantine")
+    return spark.read.schema(failing.schema).parquet(f"{work}/quarantine")

@@ -91,10 +91,10 @@ def test_by_month_write_replaces_only_its_months(spark, tiny):
     ships = shipments_validated(raw)
     path = fresh() + "/by_month"
     jobs.shipments_by_month_job(spark, ships, path)
-    assert rows(jobs.read_shipments_by_month(spark, path)) == rows(ships)
+    assert rows(jobs.read_shipments_by_month(spark, path, ships.schema)) == rows(ships)
     october = ships.where(F.col("ship_month") == "2025-10").withColumn("total_charge", F.lit(D("1.00")).cast("decimal(18,2)"))
     jobs.shipments_by_month_job(spark, october, path)
-    after = jobs.read_shipments_by_month(spark, path)
+    after = jobs.read_shipments_by_month(spark, path, ships.schema)
     assert rows(after.where(F.col("ship_month") != "2025-10")) == rows(ships.where(F.col("ship_month") != "2025-10"))
     assert after.where(F.col("ship_month") == "2025-10").agg(F.max("total_charge")).collect()[0][0] == D("1.00")
 
@@ -124,8 +124,8 @@ def test_stream_invoice_totals_counts_each_line_once(spark, tiny):
 
 def test_stream_quarantine_matches_batch(spark, tiny):
     out = streams.stream_line_quarantine(spark, table_path(tiny, "charge_lines"), fresh())
-    from freightlens.operators.lines import split_quarantine
-    failing, _ = split_quarantine(load_tables(spark, tiny, "charge_lines"))
+    from freightlens.operators.lines import checked_lines, split_quarantine
+    failing, _ = split_quarantine(checked_lines(load_tables(spark, tiny, "charge_lines")))
     assert rows(out) == rows(failing)
 
 

@@ -24,8 +24,9 @@ def _valid_and_ships(raw):
 
 
 def test_fee_incidence_on_golden_invoice(spark):
-    valid, ships = _valid_and_ships(golden_raw(spark))
-    got = [tuple(r) for r in zones.fee_incidence_by_zone_group(valid, ships).collect()]
+    valid, _ = _valid_and_ships(golden_raw(spark))
+    ships = sh.shipments_from_valid_lines(valid, {"fees": zones.fee_names()})
+    got = [tuple(r) for r in zones.fee_incidence_by_zone_group(ships).collect()]
     # A (Near) has two fee types; B and F (Mid) none, since F's fee line has no
     # zone; E (Far) carries a refunded fee, D (Far) none.
     assert got == [

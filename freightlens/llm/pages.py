@@ -1,8 +1,8 @@
 """Main text of web pages.
 
 A page is read as a flat run of text blocks.  Each block is described by its
-word count and link density, those of its neighbours, and whether it lies in
-an article or in page furniture; a decision tree trained on a small labelled
+word count and link density, those of its neighbours, and whether it is a
+paragraph, in an article or in page furniture; a decision tree trained on a small labelled
 table tells main text from the rest (after Kohlschütter et al., 2010).
 """
 
@@ -19,6 +19,8 @@ from freightlens.llm.labelled_pages import LABELLED_PAGES
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
                  r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+[^>]*)(?:>|\Z)", re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: The words of a name such as top-menu, cookie_notice or shareButtons.
+NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[^\W\d_]+")
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none""", re.I)
 
 #: Elements whose content is not text of the page.
@@ -32,38 +34,48 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog"}
 ARTICLE = {"article", "main"}
-#: Words in class, id and role names that mark page furniture.
+PARAGRAPH = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "figcaption"}
+#: Class, id and role names that mark page furniture, alone or with words for a place or part of the page.
 FURNITURE_NAMES = {
     "ad", "ads", "advert", "advertisement", "adverts", "banner", "sponsor", "sponsored", "promo", "nav", "navbar",
     "navigation", "menu", "breadcrumb", "breadcrumbs", "footer", "sidebar", "aside", "complementary", "notice",
     "cookie", "cookies", "consent", "popup", "modal", "newsletter", "subscribe", "share", "social", "related",
     "comment", "comments", "reply", "replies", "disqus", "login", "search", "widget", "toolbar", "contentinfo",
 }
+PART_NAMES = {
+    "top", "bottom", "left", "right", "main", "site", "page", "global", "primary", "secondary", "wrapper", "container", "inner",
+    "outer", "box", "bar", "area", "section", "block", "list", "item", "items", "link", "links", "button", "buttons", "form",
+    "icons", "posts", "stories", "articles", "slot", "unit", "text", "message", "overlay", "header", "mobile", "desktop",
+}
 FEATURES = ("words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after",
-            "furniture", "article")
+            "furniture", "paragraph", "article")
 
 
 def _is_furniture(tag, attributes, in_article):
     if tag in FURNITURE or tag == "header" and not in_article:
         return True
-    names = " ".join("".join(m) for m in NAMED.findall(attributes)).lower()
-    return bool(names) and not FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    for names in NAMED.findall(attributes):
+        for name in "".join(names).split():
+            words = {w.lower() for w in NAME_WORD.findall(name)}
+            if not words.isdisjoint(FURNITURE_NAMES) and words <= FURNITURE_NAMES | PART_NAMES:
+                return True
+    return False
 
 
 def text_blocks(page):
-    """(text, words, link density, furniture, article) of each block with text, in page order.
+    """(text, words, link density, furniture, paragraph, article) of each block with text, in page order.
 
     Character references are decoded and white space becomes single spaces.
     """
     blocks, parts, open_tags, counts = [], [], [], {}
-    at, furniture, article, link, unread = 0, False, False, False, False
+    at, furniture, paragraph, article, link, unread = 0, False, False, False, False, False
 
     def end_block():
         text = " ".join("".join(t for t, _ in parts).split())
         if text:
             words = text.count(" ") + 1
             linked = sum(len(t.split()) for t, in_link in parts if in_link)
-            blocks.append((text, words, min(1.0, linked / words), furniture, article))
+            blocks.append((text, words, min(1.0, linked / words), furniture, paragraph, article))
         parts.clear()
 
     def close(tag):
@@ -89,15 +101,16 @@ def text_blocks(page):
             parts.append((" ", link))
         if found[1]:
             if counts.get(tag):
-                furniture, article, link, unread = close(tag)
+                furniture, paragraph, article, link, unread = close(tag)
         elif tag not in EMPTY:
             if tag not in INLINE and counts.get("p"):
-                furniture, article, link, unread = close("p")
-            open_tags.append((tag, furniture, article, link, unread))
+                furniture, paragraph, article, link, unread = close("p")
+            open_tags.append((tag, furniture, paragraph, article, link, unread))
             counts[tag] = counts.get(tag, 0) + 1
             own = _is_furniture(tag, found[3], article)
             unread = unread or tag in UNREAD or bool(HIDDEN.search(found[3])) or own and tag in INLINE
-            furniture, article, link = furniture or own, article or tag in ARTICLE, link or tag == "a"
+            furniture, paragraph = furniture or own, paragraph or tag in PARAGRAPH
+            article, link = article or tag in ARTICLE, link or tag == "a"
             if tag in RAW:
                 ending = re.compile(rf"</{tag}", re.I).search(page, at)
                 at = ending.start() if ending else len(page)
@@ -106,14 +119,19 @@ def text_blocks(page):
 
 
 def block_features(blocks):
-    """One row of ``FEATURES`` per block; beyond the page's ends lie blocks without words."""
+    """One row of ``FEATURES`` per block; beyond the page's ends lie blocks without words.
+
+    The article feature is 1 inside an article, -1 outside on a page that has one, and 0 on pages without.
+    """
     own = np.array([b[1:3] for b in blocks], dtype=float).reshape(-1, 2)
     none = np.zeros((1, 2))
-    flags = np.array([b[3:5] for b in blocks], dtype=float).reshape(-1, 2)
+    flags = np.array([b[3:6] for b in blocks], dtype=float).reshape(-1, 3)
+    if (flags[:, 2] > flags[:, 0]).any():
+        flags[:, 2] = flags[:, 2] * 2 - 1
     return np.hstack([own, np.vstack([none, own])[:-1], np.vstack([own, none])[1:], flags])
 
 
-def train_tree(features, labels, depth=6):
+def train_tree(features, labels, depth=9):
     """A binary decision tree that splits where the Gini impurity falls most.
 
     Inner nodes are (feature, threshold, tree for values up to it, tree for

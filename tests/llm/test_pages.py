@@ -1,5 +1,9 @@
 """Main text of pages; all pages here are made up for the tests."""
 
+import re
+
+import numpy as np
+
 from freightlens.llm.labelled_pages import LABELLED_PAGES
 from freightlens.llm.pages import block_features, is_main, main_text, text_blocks, train_on_pages, with_main_text
 
@@ -33,6 +37,42 @@ def test_article_text_stays_whatever_is_next_to_it():
                     assert found == text + more.replace("<p>", "\n")
 
 
+def test_names_that_only_contain_a_word_for_furniture_are_no_furniture():
+    tree = train_on_pages()
+    for name in ("share-price", "search-for-survivors", "comment_on_law", "adBlue socialHistory"):
+        assert main_text(f"<article><p class='{name}'>Yes.</p><p>{TEXT}</p></article>", tree) == f"Yes.\n{TEXT}"
+    for name in ("share", "top-menu", "cookie_notice", "shareButtons", "wide ad", "comments-list"):
+        assert main_text(f"<article><p class='{name}'>Yes.</p><p>{TEXT}</p></article>", tree) == TEXT
+
+
+def test_text_is_found_without_article_tags(spark, small):
+    """At least nine in ten blocks of whole pages, when their article tags are plain divisions."""
+    tree, wanted, found = train_on_pages(), 0, 0
+    for row in spark.read.parquet(f"{small}/pages.parquet").select("html").collect():
+        page = row.html or ""
+        blocks = main_text(page, tree).split("\n")
+        bare = set(main_text(re.sub(r"<(/?)(?:article|main)\b", r"<\1div", page), tree).split("\n"))
+        wanted += len(blocks)
+        found += sum(b in bare for b in blocks)
+    assert wanted and found >= 0.9 * wanted
+
+
+def test_an_article_is_main_text_whatever_its_blocks_are_like():
+    """Marked articles stay whole; furniture and what lies outside them goes."""
+    rows = np.random.default_rng(5).integers(0, [60, 2, 60, 2, 60, 2, 2, 2, 2], (5000, 9)).astype(float)
+    tree, furniture = train_on_pages(), rows[:, 6] == 1
+    for article, main in ((1, ~furniture), (-1, np.zeros(len(rows), bool))):
+        rows[:, 8] = article
+        assert (is_main(tree, rows) == main).all()
+
+
+def test_neighbours_decide_where_nothing_is_marked():
+    page = f"<div><a href=/>Up</a></div><div>{{0}}</div><div><a href=/n>New</a></div><div>{TEXT}</div><div>{{0}}</div><div>{TEXT}</div>"
+    tree = train_on_pages()
+    for text in ("Yes.", "Yes, but no.", "This is neither long nor short."):
+        assert main_text(page.format(text), tree) == f"{TEXT}\n{text}\n{TEXT}"
+
+
 def test_accuracy_on_each_labelled_page_without_training_on_it():
     """Leave-one-page-out accuracy over all blocks."""
     right = total = 0

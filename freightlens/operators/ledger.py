@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from freightlens import rules
 from freightlens.functions.measures import money
 from freightlens.operators.lines import is_billable
+from freightlens.session import checkpoint_root
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -58,7 +59,9 @@ def late_charge_accrual(lines: DataFrame, as_of: date) -> DataFrame:
     weeks_late = F.greatest(F.datediff(_week(loaded), _week(shipped)) / 7, F.lit(0)).cast("int")
     cells = lines.where(is_billable() & (shipped <= today) & (loaded <= today)).groupBy(
         "charge_class", _week(shipped).alias("ship_week"), weeks_late.alias("lag")).agg(F.sum("net_amount").alias("amount"))
-    cells = cells.withColumn("age", (F.datediff(_week(today), c("ship_week")) / 7).cast("int"))
+    # Both the growth and the weeks come from these few rows; kept, the lines are read once.
+    checkpoint_root(lines.sparkSession)
+    cells = cells.withColumn("age", (F.datediff(_week(today), c("ship_week")) / 7).cast("int")).checkpoint()
 
     first = F.greatest(c("lag") - 1, F.lit(0))
     steps = cells.where(c("age") > first).withColumn("k", F.explode(F.sequence(first, c("age") - 1)))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens import rules
-from freightlens.operators.packages import PACKAGE_ATTRIBUTES
+from freightlens.operators.packages import PACKAGE_ATTRIBUTES, by_package
 from freightlens.operators.shipments import VALIDATED_COLUMNS, enrich_validated
 
 def package_states(valid: DataFrame, *keys: str) -> DataFrame:
@@ -18,7 +18,7 @@ def package_states(valid: DataFrame, *keys: str) -> DataFrame:
     cls = c("charge_class")
     amount = F.coalesce(c("net_amount"), F.lit(0).cast("decimal(18,2)"))
     fee_order = F.when(cls == rules.ACCESSORIAL, F.struct(amount.alias("a"), (-c("line_seq")).alias("s")))
-    return valid.groupBy("tracking_id", *keys).agg(
+    return by_package(valid).groupBy("tracking_id", *keys).agg(
         F.min_by(F.struct(*PACKAGE_ATTRIBUTES), c("line_seq")).alias("first"),
         F.min("line_seq").alias("first_seq"),
         F.sum(F.when(cls == rules.FREIGHT, c("net_amount"))).cast("decimal(18,2)").alias("frt"),

@@ -171,17 +171,12 @@ def stream_load_monitor(spark: SparkSession, table: str, work: str) -> DataFrame
 # --- quarantine routing -------------------------------------------------------------
 
 def stream_line_quarantine(spark: SparkSession, table: str, work: str) -> DataFrame:
-    """Route failing lines with reasons to a quarantine sink and passing lines,
-    typed, to a clean sink.  Both are file sinks, whose commit log makes the
-    output exactly-once across restarts.  Returns the quarantine table."""
-    lines = read_line_stream(spark, table)
-    failing, passing = split_quarantine(checked_lines(lines))
-    queries = [
-        failing.writeStream.format("parquet").option("path", f"{work}/quarantine")
-        .option("checkpointLocation", f"{work}/checkpoint_quarantine").trigger(availableNow=True).start(),
-        passing.writeStream.format("parquet").option("path", f"{work}/clean")
-        .option("checkpointLocation", f"{work}/checkpoint_clean").trigger(availableNow=True).start(),
-    ]
-    for q in queries:
-        q.awaitTermination()
-    return spark.read.schema(failing.schema).parquet(f"{work}/quarantine")
+    """Check arriving lines once and route failing ones with reasons to a quarantine and passing ones on, typed.
+
+    They go to the two partitions of one file sink, whose commit log makes the
+    output exactly-once across restarts.  Returns the quarantine table.
+    """
+    checked = checked_lines(read_line_stream(spark, table))
+    (checked.writeStream.format("parquet").partitionBy("failed").option("path", f"{work}/checked")
+     .option("checkpointLocation", f"{work}/checkpoint_checked").trigger(availableNow=True).start()).awaitTermination()
+    return split_quarantine(spark.read.schema(checked.schema).parquet(f"{work}/checked"))[0]

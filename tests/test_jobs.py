@@ -129,6 +129,15 @@ def test_stream_quarantine_matches_batch(spark, tiny):
     assert rows(out) == rows(failing)
 
 
+def test_stream_quarantine_checks_each_line_once(spark, tiny):
+    """One stream reads the lines, and both its outputs together hold every line."""
+    work = fresh()
+    streams.stream_line_quarantine(spark, table_path(tiny, "charge_lines"), work)
+    checked = spark.read.parquet(f"{work}/checked")
+    assert checked.count() == load_tables(spark, tiny, "charge_lines").count()
+    assert {r.failed for r in checked.select("failed").distinct().collect()} == {"true", "false"}
+
+
 def test_merge_continues_from_the_last_committed_load(spark, tiny):
     """Loads that arrive between two runs are added once, whatever the new cut points are."""
     raw = load_tables(spark, tiny, "charge_lines")

@@ -25,6 +25,8 @@ SHINGLE = 5
 RECALL = 0.999
 #: MinHash values per band; more make buckets smaller and ask for more bands.
 ROWS = 6
+#: Texts of a class that are compared with each other in one task.
+CLASS_BLOCK = 256
 
 
 def band_count(similarity: float = SIMILARITY, recall: float = RECALL, rows: int = ROWS) -> int:
@@ -110,23 +112,28 @@ def _may_reach(similarity: float):
     return possible
 
 
-def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                      similarity: float = SIMILARITY, shingle: int = SHINGLE,
-                      recall: float = RECALL, rows: int = ROWS) -> DataFrame:
-    """One row per document: ``doc_id``, ``class_id`` (the class's smallest id) and ``n_links``.
+def _links_within_classes(docs: DataFrame, classes: DataFrame, similarity: float, shingle: int) -> DataFrame:
+    """(id, n): the number of other texts that each text of ``classes`` is linked to.
 
-    Texts whose sets of ``shingle`` consecutive words have a Jaccard similarity
-    of ``similarity`` or more are linked, and linked texts form a class.
-    ``n_links`` counts the verified links of the document's text to other texts,
-    enough to hold the class together rather than all its pairs, and those of
-    documents with the same words to the first of them.
-
-    A text of fewer words than ``shingle`` is one n-gram.  A document without
-    words, null text included, is a class of its own.  Rows that repeat an id
-    keep their own rows; a row without id takes the class of its text.
+    Linked texts are always in one class, so all pairs of a class are compared.
+    A large class is dealt into blocks that meet each other in many tasks.
     """
-    checkpoint_root(docs.sparkSession)
-    docs = docs.select(docs[doc_id].alias("id"), docs[text].alias("text"))
+    sizes = classes.groupBy("class_id").agg(F.ceil(F.count("*") / CLASS_BLOCK).alias("blocks"))
+    members = docs.join(classes.join(sizes, "class_id").hint("merge"), "id").dropDuplicates(["id"]).select(
+        "class_id", "id", F.pmod(F.xxhash64("id"), "blocks").alias("part"), "blocks", _shingle_set(shingle)("text").alias("set"))
+    dealt = settled(members).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        "class_id", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "id", "set")
+    right = dealt.select("class_id", "low", "high", F.col("part").alias("part_b"), F.col("id").alias("b"), F.col("set").alias("set_b"))
+    sizes = F.length("set"), F.length("set_b")
+    pairs = dealt.join(right, ["class_id", "low", "high"]).where(
+        F.expr("id < b and (low = high or part != part_b)") & (F.least(*sizes) >= F.greatest(*sizes) * similarity - 1e-6))
+    return pairs.where(_jaccard("set", "set_b") >= similarity).select(
+        F.explode(F.array("id", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n"))
+
+
+def _classes(docs: DataFrame, similarity: float = SIMILARITY, shingle: int = SHINGLE, recall: float = RECALL,
+             rows: int = ROWS) -> tuple[DataFrame, DataFrame]:
+    """Each row of ``docs(id, text)`` with its text's first id, number of copies and class; and the classes of linked texts."""
     signed = _signatures(docs, band_count(similarity, recall, rows), rows, shingle).checkpoint()
     texts = signed.where("words is not null and id is not null").groupBy("words").agg(
         F.min("id").alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands")).checkpoint()
@@ -140,18 +147,37 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                 .join(sets.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b")
                 .where(_jaccard("set_a", "set_b") >= similarity).select("a", "b"))
 
-    links, classes = linked_items(
+    _, classes = linked_items(
         texts.select(F.explode("bands").alias("bucket"), F.col("first").alias("id")), candidates, verify,
         _shared_grams, _may_reach(similarity))
-    counts = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n"))
-    found = texts.select("words", "first", "copies").join(
-        classes.join(counts, "id").withColumnRenamed("id", "first"), "first", "left") \
-        .select("words", "first", "copies", F.coalesce("class_id", "first").alias("class_id"),
-                F.coalesce("n", F.lit(0)).alias("n")).checkpoint()
-    return signed.select("id", "words").join(found, "words", "left").select(
-        F.col("id").alias(doc_id), F.coalesce("class_id", "id").alias("class_id"),
-        F.coalesce(F.col("n") + F.when(F.col("id") == F.col("first"), F.col("copies") - 1).otherwise(1), F.lit(0))
-        .cast("long").alias("n_links"))
+    found = texts.select("words", "first", "copies").join(classes.withColumnRenamed("id", "first"), "first", "left") \
+        .withColumn("class_id", F.coalesce("class_id", "first")).checkpoint()
+    found = signed.select("id", "words").join(found, "words", "left")
+    return found.withColumn("class_id", F.coalesce("class_id", "id")), classes
+
+
+def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                      similarity: float = SIMILARITY, shingle: int = SHINGLE,
+                      recall: float = RECALL, rows: int = ROWS) -> DataFrame:
+    """One row per document: ``doc_id``, ``class_id`` (the class's smallest id) and ``n_links``.
+
+    Texts whose sets of ``shingle`` consecutive words have a Jaccard similarity
+    of ``similarity`` or more are linked, and linked texts form a class.
+    ``n_links`` counts all links of the document's text to other texts, and those
+    of documents with the same words to the first of them.
+
+    A text of fewer words than ``shingle`` is one n-gram.  A document without
+    words, null text included, is a class of its own.  Rows that repeat an id
+    keep their own rows; a row without id takes the class of its text.
+    """
+    checkpoint_root(docs.sparkSession)
+    docs = docs.select(docs[doc_id].alias("id"), docs[text].alias("text"))
+    found, classes = _classes(docs, similarity, shingle, recall, rows)
+    counts = _links_within_classes(docs, classes, similarity, shingle).withColumnRenamed("id", "linked")
+    copies = F.when(F.col("id") == F.col("first"), F.col("copies") - 1).when(F.col("first").isNotNull(), 1)
+    return found.join(counts, F.col("first") == F.col("linked"), "left").select(
+        F.col("id").alias(doc_id), "class_id",
+        (F.coalesce("n", F.lit(0)) + F.coalesce(copies, F.lit(0))).cast("long").alias("n_links"))
 
 
 def one_of_each_class(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
@@ -159,6 +185,7 @@ def one_of_each_class(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     Columns stay as they are.  Rows without an id are kept.
     """
-    dropped = near_copy_classes(docs, doc_id, text, **options).where(F.col(doc_id) != F.col("class_id"))
-    dropped = dropped.select(F.col(doc_id).alias("_dropped_id")).distinct()
+    checkpoint_root(docs.sparkSession)
+    found, _ = _classes(docs.select(docs[doc_id].alias("id"), docs[text].alias("text")), **options)
+    dropped = found.where("id != class_id").select(F.col("id").alias("_dropped_id")).distinct()
     return docs.join(dropped, docs[doc_id] == dropped["_dropped_id"], "left_anti")

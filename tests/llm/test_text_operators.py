@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from freightlens.llm import near_copies
 from freightlens.llm.bpe import BytePairCodec, with_decoded_text, with_token_ids
 from freightlens.llm.clusters import linked_items
 from freightlens.llm.decontamination import hit_words, is_contaminated, with_benchmark_hits
@@ -104,6 +105,17 @@ def test_near_copies_form_the_classes_of_all_pairs(spark):
     assert 1 - (1 - 0.8 ** 6) ** band_count() >= 0.999
 
 
+def test_every_link_between_texts_is_counted(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "CLASS_BLOCK", 5)
+    base = words(random.Random(8), 120)
+    texts = [" ".join(base[:5 * i] + ["edited"] + base[5 * i + 1:]) for i in range(1, 21)] + [" ".join(base)] * 2
+    sets = [shingles(t) for t in texts[:21]]
+    links = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    found = {r.doc_id: r.n_links for r in near_copy_classes(
+        spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS)).collect()}
+    assert min(links) == 20 and found == dict(enumerate(links[:20])) | {20: links[20] + 1, 21: links[20] + 1}
+
+
 def test_first_occurrence_of_a_line_stays(spark):
     draw = random.Random(6)
     line, long = " ".join(words(draw, 6)), " ".join(words(draw, 80))

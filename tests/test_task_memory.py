@@ -2,7 +2,8 @@
 
 import tempfile
 
-from freightlens.operators.lines import dedupe_lines
+from freightlens.operators.lines import clean_charge_lines, dedupe_lines
+from freightlens.operators.packages import first_line_attributes
 from freightlens.plans import jobs
 from freightlens.plans.store import OPEN_FILES_CONF, OutputStore
 from freightlens.sources.tables import table_path
@@ -16,6 +17,12 @@ def test_copies_are_found_without_holding_a_reading_task(spark):
     assert sorted(found.collect()) == sorted(raw.collect())
 
 
+def test_parts_of_packages_grow_with_the_files(spark):
+    lines = clean_charge_lines(golden_raw(spark))
+    few, many = (first_line_attributes(lines.repartition(n)).rdd.getNumPartitions() for n in (2, 6))
+    assert (few, many) == (16, 48)
+
+
 def test_quarantine_is_written_without_a_sort(spark, tiny, monkeypatch):
     seen, write = [], OutputStore.write
 

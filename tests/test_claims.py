@@ -1,5 +1,6 @@
 """Claims, open balances, rate card and spend cube on invoices made up for the tests."""
 
+import tempfile
 from collections import defaultdict
 from datetime import date
 from decimal import Decimal as D
@@ -9,6 +10,8 @@ from freightlens.operators import claims
 from freightlens.operators.lines import clean_charge_lines, dedupe_lines, valid_zone_lines
 from freightlens.operators.packages import first_of_class
 from freightlens.operators.shipments import shipments_from_valid_lines, shipments_validated
+from freightlens.plans import jobs
+from freightlens.plans.store import OutputStore
 from freightlens.sources.tables import load_tables
 from tests.golden import golden_raw
 
@@ -98,3 +101,17 @@ def test_carrier_claims(spark):
     found = claims.carrier_claims(resent, fees, late, inactive).collect()
     assert {tuple(r) for r in found} == {("RESENT_LINE", "P", 2, D("5.00")), ("RESENT_LINE", None, 1, D("2.00")),
                                          ("DOUBLE_FEE", "P", 1, D("3.00"))}
+
+
+def test_claims_job_moves_only_what_the_audits_read(spark):
+    """Made-up lines: one is sent twice, and one of no billable class is left out."""
+    root = tempfile.mkdtemp(prefix="freightlens-test-")
+    raw = golden_raw(spark)
+    raw.union(raw.where("line_seq = 2")).write.parquet(f"{root}/lines")
+    spark.createDataFrame([("ACCT1", False)], "account_number string, active boolean").write.parquet(f"{root}/accounts")
+    found = jobs.claims_job(spark, f"{root}/lines", f"{root}/accounts", root)
+    assert {tuple(r) for r in found.where("tracking_id = 'A'").collect()} == {
+        ("RESENT_LINE", "A", 1, D("5.00")), ("ACCOUNT", "A", 4, D("10.00"))}
+    stored = OutputStore(spark, root).read("counted_lines")
+    assert not {"receiver_city", "receiver_postal", "billed_weight"} & set(stored.columns)
+    assert {r.charge_class for r in stored.select("charge_class").distinct().collect()} == {"FRT", "FSC", "ACC"}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from freightlens.operators.shipments import shipments_validated
 from freightlens.plans.jobs import carrier_files_job
 from freightlens.sources.carrier_files import read_carrier_files
+from freightlens.sources.csv import write_csv
 from freightlens.sources.tables import RAW_TEXT_COLUMNS, load_tables
 from tests.golden import golden_raw
 
@@ -73,3 +74,14 @@ def test_header_only_and_missing_columns(spark, tmp_path):
     (tmp_path / "b.csv").write_text(csv_text([], RAW_TEXT_COLUMNS[1:]))
     with pytest.raises(ValueError, match="invoice_number"):
         read_carrier_files(spark, str(tmp_path))
+
+
+def test_compressed_files_give_the_same_shipments(spark, tmp_path):
+    lines = golden_raw(spark).orderBy("line_seq").drop("line_seq", "loaded_at")
+    found = []
+    for name, compression in (("plain", None), ("small", "gzip")):
+        write_csv(lines, f"{tmp_path}/{name}", compression)
+        found.append(rows(carrier_files_job(spark, f"{tmp_path}/{name}", f"{tmp_path}/{name}-out", compression)))
+        ending = ".csv.gz" if compression else ".csv"
+        assert all(f.name.endswith(ending) for d in (name, f"{name}-out") for f in (tmp_path / d).glob("part-*"))
+    assert found[0] == found[1] == rows(shipments_validated(golden_raw(spark)))

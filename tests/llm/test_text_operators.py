@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from freightlens.llm import near_copies
 from freightlens.llm.bpe import BytePairCodec, with_decoded_text, with_token_ids
 from freightlens.llm.clusters import linked_items
 from freightlens.llm.decontamination import hit_words, is_contaminated, with_benchmark_hits
-from freightlens.llm.lines import without_repeated_lines
+from freightlens.llm.lines import line_fingerprints, without_repeated_lines
 from freightlens.llm.near_copies import band_count, near_copy_classes, one_of_each_class
 from freightlens.llm.quality import with_quality
 
@@ -139,6 +140,16 @@ def test_lines_with_one_typo_are_repeats(spark):
     assert gone[0] == 0 and gone[1] >= 392
 
 
+def test_few_lines_are_candidates_by_chance():
+    draw = random.Random(10)
+    syllables = ["".join(draw.choices("abcdehinorst", k=2)) for _ in range(30)]  # made-up words that share most n-grams
+    lines = [" ".join("".join(draw.choices(syllables, k=draw.randrange(1, 4))) for _ in range(draw.randrange(20, 60)))
+             for _ in range(8000)]
+    buckets = [b.tolist() for b in line_fingerprints(["\n".join(lines)])[4]]
+    sizes = Counter(b for of_line in buckets for b in of_line)
+    assert sum(any(sizes[b] > 1 for b in of_line) for of_line in buckets) < 0.02 * len(lines)
+
+
 def test_short_lines_are_removed_only_if_equal(spark):
     script = "".join(map(chr, range(0x4E00, 0x4E28)))  # made-up text without spaces
     texts = [f"Chapter 12\nEnd\n--\n{script}", f"Chapter 13\nend.\n--\n{script[:20]}x{script[21:]}"]

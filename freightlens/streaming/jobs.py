@@ -131,14 +131,19 @@ def stream_daily_volume(spark: SparkSession, table: str, work: str) -> DataFrame
 # --- per invoice, each line once --------------------------------------------------
 
 def invoice_totals_stream(lines: DataFrame) -> DataFrame:
-    """Per-invoice totals counting each ``line_seq`` once across all batches."""
-    c = F.col
-    once = lines.dropDuplicates(["line_seq"])
-    amount = F.when(is_billable(), parse_amount(c("net_amount")))
+    """Per-invoice totals counting each ``line_seq`` once across all batches.
+
+    Every line crosses the network to find copies, so money is read before that:
+    a number is smaller than the texts of class and amount.  The two fields that
+    differ from line to line stand side by side, ahead of those that repeat
+    along an invoice, as rows compress best that way.
+    """
+    amount = F.when(is_billable(), parse_amount(F.col("net_amount"))).alias("amount")
+    billed = lines.select(amount, "line_seq", "invoice_number", "loaded_at")
     zero = F.lit(0).cast("decimal(18,2)")
-    return once.groupBy("invoice_number").agg(
+    return billed.dropDuplicates(["line_seq"]).groupBy("invoice_number").agg(
         F.count(F.lit(1)).alias("lines"),
-        money(F.coalesce(F.sum(amount), zero)).alias("billed_total"),
+        money(F.coalesce(F.sum("amount"), zero)).alias("billed_total"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
     )

@@ -11,7 +11,7 @@ from freightlens.plans.store import OutputStore
 from freightlens.sources import csv as csv_io
 from freightlens.sources.tables import load_tables, table_path
 from freightlens.streaming import jobs as streams
-from tests.golden import GOLDEN, golden_raw
+from tests.golden import GOLDEN, LOADED, golden_raw
 
 
 def fresh():
@@ -122,6 +122,19 @@ def test_stream_invoice_totals_counts_each_line_once(spark, tiny):
     assert rows(out.select("invoice_number", "lines")) == rows(expected)
 
 
+def test_stream_invoice_totals_keep_odd_lines(spark):
+    """Made-up lines: unreadable and missing money counts as 0, a missing class as not billed, and a copy that arrives later as nothing."""
+    table, work = fresh() + "/lines.parquet", fresh()
+    odd = [*GOLDEN, (16, "A", None, "Ground", "7.00", None, None, None, None, None, None),
+           (17, None, "FRT", None, None, None, None, None, None, None, None)]
+    raw = golden_raw(spark, odd)
+    raw.unionAll(raw.where("line_seq = 2")).write.parquet(table)
+    streams.stream_invoice_totals(spark, table, work)
+    raw.where("line_seq in (2, 11, 17)").write.mode("append").parquet(table)
+    found = streams.stream_invoice_totals(spark, table, work).collect()
+    assert [tuple(r) for r in found] == [("INV1", 17, D("98.00"), LOADED, LOADED)]
+
+
 def test_stream_quarantine_matches_batch(spark, tiny):
     out = streams.stream_line_quarantine(spark, table_path(tiny, "charge_lines"), fresh())
     from freightlens.operators.lines import checked_lines, split_quarantine

@@ -8,6 +8,7 @@ from freightlens.operators.packages import first_line_attributes, package_charge
 from freightlens.operators.shipments import shipments_as_billed, shipments_validated
 from freightlens.plans import queries
 from freightlens.sources.tables import load_tables
+from freightlens.streaming.jobs import invoice_totals_stream
 
 
 def plan_text(df):
@@ -75,6 +76,12 @@ def test_package_states_are_not_sorted_before_the_shuffle(spark, tiny):
     assert "Sort" not in before_shuffle(package_states(valid, "loaded_at"))
 
 
+def test_invoice_totals_move_money_as_numbers(spark, tiny):
+    """The class and amount of a line are not sent as texts to where copies are looked for."""
+    totals = invoice_totals_stream(load_tables(spark, tiny, "charge_lines"))
+    assert "regexp_extract(" in before_shuffle(totals)
+
+
 def test_accrual_reads_the_lines_once(spark, tiny):
     assert "FileScan" not in plan_text(queries.late_charge_accrual(spark, tiny))
 

@@ -187,6 +187,22 @@ def test_refresh_sees_new_lines_and_resumes_a_stopped_run(spark, tiny, monkeypat
     assert second["shipments"] == shipments_validated(load_tables(spark, tiny, "charge_lines")).count() > first["shipments"]
 
 
+def test_refresh_counts_rows_without_reading_its_outputs_again(spark, tiny, monkeypatch):
+    root, path, read, names = fresh(), table_path(tiny, "charge_lines"), OutputStore.read, []
+    monkeypatch.setattr(OutputStore, "read", lambda self, name, *a, **k: names.append(name) or read(self, name, *a, **k))
+    counted = {r.output: r.rows for r in jobs.refresh_job(spark, path, root, "r1").collect()}
+    assert names == ["shipments"]
+    store = OutputStore(spark, root)
+    assert counted == {name: store.read(name).count() for name in jobs.REFRESH_OUTPUTS}
+
+
+def test_refresh_counts_outputs_without_rows(spark):
+    path = fresh() + "/lines.parquet"
+    golden_raw(spark).limit(0).write.parquet(path)
+    counted = {r.output: r.rows for r in jobs.refresh_job(spark, path, fresh()).collect()}
+    assert counted == {name: int(name in ("load_audit", "invoice_kpis")) for name in jobs.REFRESH_OUTPUTS}
+
+
 def test_streams_read_a_folder_of_part_files_and_later_files(spark, tiny):
     tables, work = fresh(), fresh()
     raw = spark.read.parquet(table_path(tiny, "charge_lines"))

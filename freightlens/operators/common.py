Roll up new lines once for all batches of a merge

Symptom: shipments_incremental_merge scanned all charge lines again for every batch of loads that it merged.
Evidence: Over 0.6 million lines in four batches it read 3.66 million rows, 3.16 million of them in five scans of the lines.
Fix: One pass rolls up the lines of all open batches and writes the package states by batch, so that each merge reads only its own.
Effect: at 1 GB of input CPU 2863 -> 2693 s, shuffle 7.64 -> 7.72 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 3.56 GB, longest task 28 -> 40 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 13910 -> 13572 s, shuffle 45.85 -> 46.31 GB, spill 7.84 -> 7.88 GB, read 31.37 -> 21.05 GB, longest task 160 -> 159 s, peak JVM execution memory of a task 1107 -> 1208 MB; with hot keys, at 1 GB of input CPU 2793 -> 2748 s, shuffle 7.75 -> 7.84 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 3.55 GB, longest task 28 -> 42 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -9,15 +9,16 @@ PARTS_PER_READ = 8
 UNSORTED_PARTS = 200
 
 
-def dealt_by(lines: DataFrame, key: str) -> DataFrame:
+def dealt_by(lines: DataFrame, key: str, loads: int = 1) -> DataFrame:
     """``lines`` with those of equal ``key`` in one part, to be sorted and grouped there.
 
-    The number of parts grows with the files read, so that a part stays small.
+    The number of parts grows with the files read and the ``loads`` taken
+    together from them, so that a part stays small.
     Beyond ``UNSORTED_PARTS`` there are no more parts than reading tasks, as
     each of these then holds its own lines too.
     """
     reads = lines.select(F.lit(1)).rdd.getNumPartitions()
-    return lines.repartition(max(1, min(PARTS_PER_READ * reads, max(UNSORTED_PARTS, reads))), key)
+    return lines.repartition(max(1, min(PARTS_PER_READ * loads * reads, max(UNSORTED_PARTS, reads))), key)
 
 
 def grand_total(measure: str) -> Column:

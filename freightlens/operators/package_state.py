@@ -12,13 +12,15 @@ from freightlens import rules
 from freightlens.operators.packages import PACKAGE_ATTRIBUTES, by_package
 from freightlens.operators.shipments import VALIDATED_COLUMNS, enrich_validated
 
-def package_states(valid: DataFrame, *keys: str) -> DataFrame:
-    """The state of each package from typed valid-zone lines; with ``keys``, one for each of their values."""
+def package_states(valid: DataFrame, *keys: str, loads: int = 1) -> DataFrame:
+    """The state of each package from typed valid-zone lines; with ``keys``, one for each of their values.
+
+    ``loads`` rolled up together are dealt into as many parts as they would take one by one."""
     c = F.col
     cls = c("charge_class")
     amount = F.coalesce(c("net_amount"), F.lit(0).cast("decimal(18,2)"))
     fee_order = F.when(cls == rules.ACCESSORIAL, F.struct(amount.alias("a"), (-c("line_seq")).alias("s")))
-    return by_package(valid).groupBy("tracking_id", *keys).agg(
+    return by_package(valid, loads).groupBy("tracking_id", *keys).agg(
         F.min_by(F.struct(*PACKAGE_ATTRIBUTES), c("line_seq")).alias("first"),
         F.min("line_seq").alias("first_seq"),
         F.sum(F.when(cls == rules.FREIGHT, c("net_amount"))).cast("decimal(18,2)").alias("frt"),

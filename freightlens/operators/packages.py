@@ -26,14 +26,14 @@ CLASS_COLUMNS = (
 )
 
 
-def by_package(lines: DataFrame) -> DataFrame:
+def by_package(lines: DataFrame, loads: int = 1) -> DataFrame:
     """``lines`` with those of a package in one place, ready to be rolled up.
 
     Rolling texts up takes a sort.  Doing so before the shuffle as well would
     sort all lines that a task reads, and save few of them, as a package's lines
     come with several invoices.
     """
-    return dealt_by(lines, "tracking_id")
+    return dealt_by(lines, "tracking_id", loads)
 
 
 def _first_line_columns(attributes: tuple = PACKAGE_ATTRIBUTES):

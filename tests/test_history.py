@@ -3,6 +3,7 @@
 import datetime
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from freightlens.operators.lines import clean_charge_lines, valid_zone_lines
@@ -79,5 +80,34 @@ def test_each_batch_rewrites_its_buckets_only(spark, tmp_path):
     assert incremental._listing(store) == after and store.latest_mark(incremental.TABLE).startswith("2025-12-10")
 
 
+def test_lines_of_all_batches_are_read_once(spark, tmp_path, monkeypatch):
+    """Made-up loads, one of a package without a number and one line without a load time, which belongs to no batch."""
+    raw = loaded(golden_raw(spark), {3: 2, 7: 3, 10: 4}).withColumns({
+        "tracking_id": F.expr("nullif(tracking_id, 'D')"), "loaded_at": F.expr("if(line_seq = 4, null, loaded_at)")})
+    passes, clean = [], incremental.clean_charge_lines
+    monkeypatch.setattr(incremental, "clean_charge_lines", lambda lines: passes.append(1) or clean(lines))
+    merged = incremental.incremental_merge(spark, raw, str(tmp_path), batches=20)
+    assert OutputStore(spark, str(tmp_path)).commits().count() == 4 and len(passes) == 1
+    assert rows(merged) == rows(shipments_validated(raw.where("loaded_at is not null")))
+    incremental.incremental_merge(spark, raw, str(tmp_path), batches=20)
+    assert len(passes) == 1
+
+
+def test_a_stopped_merge_goes_on_with_its_next_batch(spark, tmp_path, monkeypatch):
+    raw, write = loaded(golden_raw(spark), {3: 2, 7: 3, 10: 4}), OutputStore.write
+
+    def stopping(store, df, name, *args, mark="", **options):
+        if mark.startswith("2025-12-03"):
+            raise RuntimeError("stopped")
+        return write(store, df, name, *args, mark=mark, **options)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(OutputStore, "write", stopping)
+        with pytest.raises(RuntimeError, match="stopped"):
+            incremental.incremental_merge(spark, raw, str(tmp_path), batches=20)
+    assert rows(incremental.read_shipments(spark, str(tmp_path))) == rows(shipments_validated(raw.where("day(loaded_at) < 3")))
+    assert rows(incremental.incremental_merge(spark, raw, str(tmp_path), batches=20)) == rows(shipments_validated(raw))
+
+
 def test_merge_of_no_lines(spark, tmp_path):
     assert incremental.incremental_merge(spark, golden_raw(spark).limit(0), str(tmp_path)).isEmpty()
